@@ -36,18 +36,24 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def work_dir(spark: SparkSession) -> str:
-    """A fresh folder for this run under the cluster's shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a local session with no
-    such setting gets one made here, under the system temporary folder.
+    Only a local session with no such setting gets one made here, under the
+    system temporary folder; on a cluster the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
         base = tempfile.mkdtemp(prefix="tillroll-")
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession) -> str:
+    """A fresh folder for this run's written tables under the shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex}"
