@@ -5,7 +5,7 @@ code generation and never leave the JVM. Anything that does not match the
 accepted grammar becomes NULL instead of failing the load.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import PRICE
@@ -55,54 +55,74 @@ def parse_coordinate(text: Column) -> Column:
     )
 
 
-def parse_cart_time(text: Column) -> Column:
-    """Cart date text to a UTC timestamp.
+# Matches any text: the cart time grammar (strictly to the end of the text), or else
+# everything, captured as group 18. The replacement rewrites a match into its fields
+# separated by "|": calendar year, month, day, week year, week, week day, hour,
+# minute, second, fraction, Z, offset sign, offset hours, offset minutes. Text
+# outside the grammar leaves the first 13 fields empty and so never parses.
+_CART_TIME_ANY = "(?s)" + CART_TIME_PATTERN[:-1] + r"\z|^(.*)\z"
+_CART_TIME_FIELDS = "$1$4|$2$5|$3$6|$7|$8|$9|$10|$11|$12|$13|$14|$15|$16|$17|$18"
+
+
+def _calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date, or NULL when it is not on the calendar (cheap integer checks only)."""
+    first = F.when(month.between(1, 12) & year.between(1, 9999),
+                   F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, 31) & (day <= F.dayofmonth(F.last_day(first))),
+                  F.date_add(first, day - 1))
+
+
+def _iso_week_date(year: Column, week: Column, week_day: Column) -> Column:
+    """The date of an ISO week date, or NULL when the week or day does not exist."""
+    jan4 = F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(4)))
+    monday = F.date_sub(jan4, (F.dayofweek(jan4) + 5) % 7)
+    candidate = F.date_add(monday, (week - 1) * 7 + (week_day - 1))
+    return F.when(week.between(1, 53) & week_day.between(1, 7)
+                  & (F.weekofyear(candidate) == week), candidate)
+
+
+def with_cart_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the cart date text in column ``text`` as a UTC timestamp.
 
     Accepts the grammar in ``CART_TIME_PATTERN``; the date must exist on the
     calendar and the time of day must be valid. An offset is removed to give
     UTC and text without one is read as UTC. Fractions beyond microseconds are
     truncated. Anything else gives NULL.
-    """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, CART_TIME_PATTERN, i)
-
-    def num(i: int) -> Column:
-        return F.when(part(i) != "", part(i).cast("int"))
-
-    matched = text.rlike(CART_TIME_PATTERN)
 
-    calendar_text = F.coalesce(
-        F.when(part(1) != "", F.concat_ws("-", part(1), part(2), part(3))),
-        F.when(part(4) != "", F.concat_ws("-", part(4), part(5), part(6))),
-    )
-    calendar_day = F.try_to_date(calendar_text, "yyyy-MM-dd")
-
-    week, week_day = num(8), num(9)
-    jan4 = F.try_to_date(F.concat(part(7), F.lit("-01-04")), "yyyy-MM-dd")
-    iso_weekday = (F.dayofweek(jan4) + 5) % 7 + 1
-    week1_monday = F.date_sub(jan4, iso_weekday - 1)
-    week_date = F.date_add(week1_monday, (week - 1) * 7 + (week_day - 1))
-    week_day_ok = (week.between(1, 53) & week_day.between(1, 7)
-                   & (F.weekofyear(week_date) == week))
-    day = F.when(part(7) != "", F.when(week_day_ok, week_date)).otherwise(calendar_day)
-
-    hour = F.coalesce(num(10), F.lit(0))
-    minute = F.coalesce(num(11), F.lit(0))
-    second = F.coalesce(num(12), F.lit(0))
-    micros = F.when(part(13) != "",
-                    F.rpad(F.substring(part(13), 1, 6), 6, "0").cast("bigint")).otherwise(0)
-    offset_hour = F.coalesce(num(16), F.lit(0))
-    offset_minute = F.coalesce(num(17), F.lit(0))
-    offset_seconds = (F.when(part(15) == "-", -1).otherwise(1)
-                      * (offset_hour * 3600 + offset_minute * 60))
-    time_ok = ((hour < 24) & (minute < 60) & (second < 60)
-               & (offset_hour < 24) & (offset_minute < 60)
-               & (F.year(day) >= 1))
-
-    epoch_micros = ((F.unix_date(day).cast("bigint") * 86400
-                     + hour * 3600 + minute * 60 + second - offset_seconds) * 1_000_000
-                    + micros)
-    return F.when(matched & day.isNotNull() & time_ok, F.timestamp_micros(epoch_micros))
+    The text goes through one regular-expression rewrite into its fields and the
+    rest is integer arithmetic. Each step is its own projection, so every field
+    is computed once per row and the generated code stays small.
+    """
+    fields = F.col("_ct_fields")
+
+    def number(i: int) -> Column:
+        item = F.get(fields, i)
+        return F.when(item != "", item.cast("int")).otherwise(F.lit(0))
+
+    split = df.withColumn("_ct_fields", F.split(
+        F.regexp_replace(F.col(text), _CART_TIME_ANY, _CART_TIME_FIELDS), r"\|"))
+    numbers = split.withColumns({
+        "_ct_week": F.get(fields, 3) != "",
+        "_ct_y": number(0), "_ct_m": number(1), "_ct_d": number(2),
+        "_ct_wy": number(3), "_ct_w": number(4), "_ct_wd": number(5),
+        "_ct_secs": number(6) * 3600 + number(7) * 60 + number(8)
+        - F.when(F.get(fields, 11) == "-", -1).otherwise(1)
+        * (number(12) * 3600 + number(13) * 60),
+        "_ct_us": F.when(F.get(fields, 9) != "",
+                         F.rpad(F.substring(F.get(fields, 9), 1, 6), 6, "0").cast("bigint"))
+        .otherwise(F.lit(0)),
+        "_ct_ok": (number(6) < 24) & (number(7) < 60) & (number(8) < 60)
+        & (number(12) < 24) & (number(13) < 60),
+    })
+    days = numbers.withColumn("_ct_day", F.when(
+        F.col("_ct_week"), _iso_week_date(F.col("_ct_wy"), F.col("_ct_w"), F.col("_ct_wd")))
+        .otherwise(_calendar_date(F.col("_ct_y"), F.col("_ct_m"), F.col("_ct_d"))))
+    epoch_micros = ((F.unix_date("_ct_day").cast("bigint") * 86400 + F.col("_ct_secs"))
+                    * 1_000_000 + F.col("_ct_us"))
+    parsed = days.withColumn(out, F.when(F.col("_ct_day").isNotNull() & F.col("_ct_ok"),
+                                         F.timestamp_micros(epoch_micros)))
+    return parsed.drop("_ct_fields", "_ct_week", "_ct_y", "_ct_m", "_ct_d", "_ct_wy", "_ct_w",
+                       "_ct_wd", "_ct_secs", "_ct_us", "_ct_ok", "_ct_day")
 
 
 def price_cents(value: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_cart_time, parse_coordinate
+from tillroll.functions.parsing import parse_coordinate, with_cart_time
 from tillroll.operators.merge import committed_loads
 
 
@@ -87,14 +87,15 @@ def user_quality(feed: DataFrame) -> DataFrame:
 
 def cart_quality(feed: DataFrame) -> DataFrame:
     lines = F.coalesce(F.col("products"), F.array())
+    parsed = with_cart_time(feed, "date", "_parsed")
     return _checks("cart_feed", {
-        "bad_date": _flag(F.col("date").isNotNull() & parse_cart_time(F.col("date")).isNull()),
+        "bad_date": _flag(F.col("date").isNotNull() & F.col("_parsed").isNull()),
         "null_date": _flag(F.col("date").isNull()),
         "empty_lines": _flag(F.col("products").isNull() | (F.size(lines) == 0)),
         "bad_quantity": F.size(F.filter(lines, lambda x: x["quantity"].isNull()
                                         | (x["quantity"] < 1))),
         "null_product": F.size(F.filter(lines, lambda x: x["productId"].isNull())),
-    }, feed)
+    }, parsed)
 
 
 def cart_date_audit(cart_feed: DataFrame) -> DataFrame:
@@ -102,10 +103,10 @@ def cart_date_audit(cart_feed: DataFrame) -> DataFrame:
 
     Texts are counted first and parsed once per distinct value.
     """
-    return (cart_feed.groupBy(F.col("date").alias("date_text"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .select("date_text", parse_cart_time(F.col("date_text")).alias("parsed"),
-                    "occurrences"))
+    counts = (cart_feed.groupBy(F.col("date").alias("date_text"))
+              .agg(F.count(F.lit(1)).alias("occurrences")))
+    return with_cart_time(counts, "date_text", "parsed").select("date_text", "parsed",
+                                                                 "occurrences")
 
 
 def coordinate_audit(user_feed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_cart_time, parse_coordinate, price_cents
+from tillroll.functions.parsing import parse_coordinate, price_cents, with_cart_time
 
 
 def product_columns() -> list[Column]:
@@ -44,13 +44,10 @@ def customer_columns() -> list[Column]:
     ]
 
 
-def cart_header_columns() -> list[Column]:
-    """Cart record (``CART_RECORD`` fields) to the cart header columns."""
-    return [
-        F.col("id"),
-        F.col("userId").alias("customer_id"),
-        parse_cart_time(F.col("date")).alias("cart_date"),
-    ]
+def cart_headers(records: DataFrame, *keep: str) -> DataFrame:
+    """Cart records (``CART_RECORD`` fields) to header rows: id, customer_id, cart_date."""
+    return (with_cart_time(records, "date", "cart_date")
+            .select("id", F.col("userId").alias("customer_id"), "cart_date", *keep))
 
 
 def line_count(products: Column) -> Column:
@@ -70,8 +67,8 @@ def flatten_customers(feed: DataFrame) -> DataFrame:
 
 def flatten_carts(feed: DataFrame) -> DataFrame:
     """One header row per cart feed record, keeping carts without lines."""
-    return feed.select(*cart_header_columns(),
-                       line_count(F.col("products")).alias("line_count"), "load_id", "seq")
+    counted = feed.withColumn("line_count", line_count(F.col("products")))
+    return cart_headers(counted, "line_count", "load_id", "seq")
 
 
 def explode_cart_lines(feed: DataFrame, keep: tuple[str, ...] = ("load_id", "seq")) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_cart_time, price_cents, strip_space
+from tillroll.functions.parsing import price_cents, strip_space, with_cart_time
 from tillroll.operators.flatten import customer_columns
 from tillroll.operators.merge import committed_loads, committed_records, latest_per_key
 from tillroll.schemas import CUSTOMER_ATTRIBUTES
@@ -131,8 +131,8 @@ def late_arriving_carts(cart_feed: DataFrame, load_runs: DataFrame) -> DataFrame
              .agg(F.min_by(F.struct("load_id", "fetched_at", "date"),
                            F.struct(F.col("load_id"), -F.col("seq"))).alias("f"))
              .select(F.col("id").alias("cart_id"), F.col("f.load_id").alias("first_load"),
-                     F.col("f.fetched_at").alias("first_seen"),
-                     parse_cart_time(F.col("f.date")).alias("first_date")))
+                     F.col("f.fetched_at").alias("first_seen"), F.col("f.date").alias("date")))
+    first = with_cart_time(first, "date", "first_date")
     loads = (_indexed_loads(load_runs, "carts")
              .join(load_runs.select("load_id", "started_at"), "load_id")
              .withColumn("prev_started_at",

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.flatten import (cart_header_columns, customer_columns,
+from tillroll.operators.flatten import (cart_headers, customer_columns,
                                         explode_cart_lines, product_columns)
 from tillroll.operators.merge import committed_records, latest_committed_load, latest_per_key
 from tillroll.schemas import CART_ITEMS, CART_RECORD, PRODUCT_RECORD, USER_RECORD
@@ -46,8 +46,8 @@ def build_carts(cart_feed: DataFrame, load_runs: DataFrame) -> DataFrame:
     records = committed_records(cart_feed, load_runs, "carts")
     latest = latest_per_key(records, "id", ["userId", "date", "stage_at"],
                             extra={"inserted_at": F.min("stage_at")})
-    return latest.select(*cart_header_columns(), "inserted_at",
-                         F.col("stage_at").alias("updated_at"))
+    return cart_headers(latest.withColumn("updated_at", F.col("stage_at")),
+                        "inserted_at", "updated_at")
 
 
 def latest_load_carts(cart_feed: DataFrame, load_id: int) -> DataFrame:
