@@ -92,6 +92,7 @@ def with_cart_time(df: DataFrame, text: str, out: str) -> DataFrame:
     The text goes through one regular-expression rewrite into its fields and the
     rest is integer arithmetic. Each step is its own projection, so every field
     is computed once per row and the generated code stays small.
+    ``df`` must not have columns starting with ``_ct_``.
     """
     fields = F.col("_ct_fields")
 
@@ -119,10 +120,12 @@ def with_cart_time(df: DataFrame, text: str, out: str) -> DataFrame:
         .otherwise(_calendar_date(F.col("_ct_y"), F.col("_ct_m"), F.col("_ct_d"))))
     epoch_micros = ((F.unix_date("_ct_day").cast("bigint") * 86400 + F.col("_ct_secs"))
                     * 1_000_000 + F.col("_ct_us"))
-    parsed = days.withColumn(out, F.when(F.col("_ct_day").isNotNull() & F.col("_ct_ok"),
-                                         F.timestamp_micros(epoch_micros)))
-    return parsed.drop("_ct_fields", "_ct_week", "_ct_y", "_ct_m", "_ct_d", "_ct_wy", "_ct_w",
-                       "_ct_wd", "_ct_secs", "_ct_us", "_ct_ok", "_ct_day")
+    parsed = F.when(F.col("_ct_day").isNotNull() & F.col("_ct_ok"),
+                    F.timestamp_micros(epoch_micros)).alias(out)
+    # The result leaves through a one-row generator: a later filter on it cannot be
+    # pushed below and re-inline the whole conversion.
+    return days.select(*[c for c in df.columns if c != out],
+                       F.inline(F.array(F.struct(parsed))))
 
 
 def price_cents(value: Column) -> Column:

@@ -20,6 +20,7 @@ _MANIFEST = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -38,10 +39,29 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, paths: dict[str, str]) -> None:
+    def recover(self) -> "TableStore":
+        """Reload the published versions from the manifests, e.g. after a restart."""
+        try:
+            latest = (self.manifest().groupBy("table_name")
+                      .agg(F.max_by("path", "version").alias("path"),
+                           F.max("version").alias("version")).collect())
+        except Exception as err:  # no manifest folder yet: nothing was published
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            latest = []
+        self.current = {r["table_name"]: r["path"] for r in latest}
+        self.version = max([r["version"] for r in latest], default=0)
+        return self
+
+    def tags(self) -> set[str]:
+        """Tags of every published version (for example applied stream batches)."""
+        return {r["tag"] for r in self.manifest().select("tag").distinct().collect()
+                if r["tag"] is not None} if self.version else set()
+
+    def publish(self, paths: dict[str, str], tag: str | None = None) -> None:
         """Make the given written versions current together."""
         self.version += 1
-        rows = [(self.version, name, path) for name, path in paths.items()]
+        rows = [(self.version, name, path, tag) for name, path in paths.items()]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/manifests/{self.version:012d}"))
         self.current.update(paths)
