@@ -20,3 +20,28 @@ CASES = [(getattr(reports, name), getattr(reports_sql, name.upper() + "_SQL")) f
 def test_matches_statement(spark, data_root, dataset, job, sql):
     data_dir = f"{data_root}/{dataset}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_pairs_match_statement(spark, data_root):
+    from tillroll.plans import insights
+
+    data_dir = f"{data_root}/sf0.01"
+    assert_same_rows(insights.product_pairs_bought_together(spark, data_dir),
+                     reports_sql.PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL, data_dir)
+
+
+def test_audit_sample_is_reproducible_and_about_one_percent(spark, data_root):
+    import math
+
+    data_dir = f"{data_root}/sf0.1"
+    population = reports.cart_value_summary(spark, data_dir)
+    n = population.count()
+    first = reports.sample_carts_for_audit(spark, data_dir)
+    k = first.count()
+    assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
+    again = population.repartition(3)
+    from tillroll.operators.analytics import sample_carts
+
+    assert sorted(r.cart_id for r in sample_carts(again).collect()) == \
+        sorted(r.cart_id for r in first.collect())
+    assert first.select("cart_id").distinct().count() == k

@@ -82,3 +82,12 @@ def test_streamed_mart_equals_batch_mart(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     got = jobs.stream_mart_sales_daily(spark, data_dir)
     assert as_bag(got.collect()) == as_bag(store.mart_sales_daily(spark, data_dir).collect())
+
+
+def test_arrivals_match_statement(spark, data_root):
+    from tests.oracle import assert_same_rows
+    from tillroll.streaming.monitor_sql import STREAM_ARRIVALS_PER_MINUTE_SQL
+
+    data_dir = f"{data_root}/sf0.01"
+    assert_same_rows(jobs.stream_arrivals_per_minute(spark, data_dir),
+                     STREAM_ARRIVALS_PER_MINUTE_SQL, data_dir)

@@ -179,3 +179,16 @@ FROM (SELECT 'null_product' AS reason, cart_id, quantity FROM cart_items
       UNION ALL SELECT 'unknown_customer', cart_id, quantity FROM fact
       WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customers))
 GROUP BY reason""")
+
+PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = with_reports("""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together,
+       any_value(ca.n) AS carts_a, any_value(cb.n) AS carts_b,
+       count(*) / (any_value(ca.n) + any_value(cb.n) - count(*)) AS jaccard
+FROM (SELECT DISTINCT cart_id, product_id FROM fact) a
+JOIN (SELECT DISTINCT cart_id, product_id FROM fact) b
+  ON a.cart_id = b.cart_id AND a.product_id < b.product_id
+JOIN (SELECT product_id, count(DISTINCT cart_id) AS n FROM fact GROUP BY 1) ca
+  ON ca.product_id = a.product_id
+JOIN (SELECT product_id, count(DISTINCT cart_id) AS n FROM fact GROUP BY 1) cb
+  ON cb.product_id = b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 20""")
