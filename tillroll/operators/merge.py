@@ -54,14 +54,17 @@ def latest_per_key(records: DataFrame, key: str | Sequence[str], values: Sequenc
                    extra: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key holding ``values`` of the record with the greatest ``order``.
 
+    Each value is its own ``max_by`` over the same ordering, which picks the same
+    record (ties in ``order`` are exact copies); as separate aggregates, the ones
+    a query does not use are pruned, and so are their columns in the scan.
     ``extra`` adds further named aggregates computed over all records of the key.
     """
     keys = [key] if isinstance(key, str) else list(key)
     extra = dict(extra or {})
-    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
+    ordering = F.struct(*order)
     return (records.groupBy(*keys)
-            .agg(winner, *[agg.alias(name) for name, agg in extra.items()])
-            .select(*keys, "_winner.*", *extra))
+            .agg(*[F.max_by(v, ordering).alias(v) for v in values],
+                 *[agg.alias(name) for name, agg in extra.items()]))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "id",
