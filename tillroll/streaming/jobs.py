@@ -32,13 +32,16 @@ def feed_stream(spark: SparkSession, data_dir: str, feed: str, schema,
 
 
 def _product_upsert(spark: SparkSession, store: TableStore, runs: DataFrame) -> StreamUpsert:
-    changes = lambda batch: product_changes(batch, runs)
+    def changes(batch: DataFrame) -> DataFrame:
+        return product_changes(batch, runs)
+
     return StreamUpsert(store, "products", empty_like(spark, changes, PRODUCT_FEED), changes)
 
 
 def _cart_upsert(spark: SparkSession, store: TableStore, runs: DataFrame,
                  refresh: CartItemRefresh, after=None) -> StreamUpsert:
-    changes = lambda batch: cart_changes(batch, runs)
+    def changes(batch: DataFrame) -> DataFrame:
+        return cart_changes(batch, runs)
 
     def after_batch(batch: DataFrame, batch_id: int) -> dict[str, str]:
         paths = refresh(batch, batch_id)
