@@ -26,14 +26,30 @@ def committed_loads(load_runs: DataFrame, stage: str) -> DataFrame:
             .select("load_id", F.col(column).alias("stage_at")))
 
 
+def committed_stage_times(load_runs: DataFrame, stage: str) -> dict[int, int]:
+    """Commit time (microseconds since the epoch) of ``stage`` per load that committed it.
+
+    The load table has one row per nightly run, so this is read once on the driver.
+    """
+    column = STAGE_TIME[stage]
+    rows = (load_runs.where(F.col(column).isNotNull())
+            .select("load_id", F.unix_micros(column).alias("micros")).collect())
+    return {r["load_id"]: r["micros"] for r in rows}
+
+
 def committed_records(feed: DataFrame, load_runs: DataFrame, stage: str) -> DataFrame:
     """Feed records of committed loads, with the stage's commit time as ``stage_at``.
 
-    Records with a NULL id are set aside here. The load table is tiny, so Spark
-    broadcasts it by its own size check and the feed is never shuffled for this join.
+    Records with a NULL id are set aside here. The committed load ids become a
+    literal ``load_id IN (...)`` filter, which Spark pushes into the Parquet scan
+    (skipping files and row groups of failed loads), and the commit time is a
+    literal lookup, so the feed is neither joined nor shuffled for this step.
     """
-    return (feed.where(F.col("id").isNotNull())
-            .join(committed_loads(load_runs, stage), "load_id"))
+    times = committed_stage_times(load_runs, stage)
+    lookup = F.create_map(*[F.lit(x) for pair in sorted(times.items()) for x in pair]) \
+        if times else F.create_map().cast("map<int,bigint>")
+    return (feed.where(F.col("id").isNotNull() & F.col("load_id").isin(sorted(times)))
+            .withColumn("stage_at", F.timestamp_micros(F.element_at(lookup, F.col("load_id")))))
 
 
 def latest_committed_load(load_runs: DataFrame, stage: str):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,16 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_counted(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """``write``, also returning the number of rows written.
+
+        The count is an observed metric of the write itself, so no second pass
+        over the data is needed.
+        """
+        observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        path = self.write(name, df.observe(observation, F.count(F.lit(1)).alias("rows")))
+        return path, int(observation.get["rows"])
+
     def recover(self) -> "TableStore":
         """Reload the published versions from the manifests, e.g. after a restart."""
         try:
