@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.flatten import cart_headers, explode_cart_lines, product_columns
 from tillroll.operators.merge import committed_loads, committed_records, latest_per_key
-from tillroll.schemas import CART_RECORD, PRODUCT_RECORD
+from tillroll.schemas import PRODUCT_RECORD
 from tillroll.sources.table_store import TableStore
 
 LINEAGE = ["_load_id", "_seq"]
