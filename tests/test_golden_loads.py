@@ -125,3 +125,28 @@ def test_cart_times_after_first_load(spark):
     carts = {r.id: r.cart_date for r in _tables(spark, 1).carts.collect()}
     assert carts == {1: dt.datetime(2020, 3, 2), 2: dt.datetime(2020, 3, 2, 4, 30), 3: None,
                      4: dt.datetime(2020, 3, 3), 5: dt.datetime(2020, 3, 3, 8, 0)}
+
+
+def test_nightly_load_of_the_three_loads(spark):
+    import tempfile
+
+    from tillroll.plans import nightly
+    from tillroll.sources.table_store import TableStore
+    from tillroll.sources.tables import Landing
+
+    landing = tempfile.mkdtemp(prefix="tillroll-golden-")
+    t = _tables(spark, 3)
+    for name, df in (("product_feed", t.product_feed), ("user_feed", t.user_feed),
+                     ("cart_feed", t.cart_feed), ("load_runs", t.load_runs)):
+        df.write.parquet(f"{landing}/{name}.parquet")
+    load = nightly.NightlyLoad(spark, Landing(spark, landing),
+                               TableStore(spark, tempfile.mkdtemp(prefix="tillroll-store-")))
+    report = {(r.load_id, r.table_name): (r.records_received, r.rows_after)
+              for r in load.run().collect()}
+    assert report[(1, "cart_items")] == (5, 7)
+    assert report[(2, "products")] == (2, 5)
+    assert report[(3, "carts")] == (0, 6)
+    assert report[(3, "cart_items")] == (0, 0)
+    assert report[(3, "customers")] == (0, 3)
+    carts = {r.id: r for r in load.current("carts").collect()}
+    assert (carts[2].inserted_at, carts[2].updated_at) == (T1, T2)
