@@ -59,14 +59,19 @@ def with_fingerprint(docs: DataFrame, shingle_words: int, name: str = "fingerpri
     return docs.withColumn(name, simhash("text"))
 
 
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (low, high) of distinct fingerprints that differ in at most ``max_bits`` bits."""
     segments = max_bits // 2 + 1
     edges = [64 * i // segments for i in range(segments + 1)]
     keys = []
     for low, high in zip(edges, edges[1:]):
-        segment = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        keys += [segment.bitwiseAND(F.lit(~(1 << bit))) for bit in range(high - low)]
+        ones = (1 << (high - low)) - 1
+        segment = F.shiftrightunsigned("fingerprint", low)
+        keys += [segment.bitwiseAND(F.lit(_signed(ones ^ (1 << bit)))) for bit in range(high - low)]
     variants = prints.select("fingerprint", F.posexplode(F.array(*keys)).alias("wildcard", "rest"))
     left, right = variants.alias("l"), variants.alias("r")
     return (left.join(right, (F.col("l.wildcard") == F.col("r.wildcard")) & (F.col("l.rest") == F.col("r.rest"))
