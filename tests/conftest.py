@@ -28,7 +28,6 @@ def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="tillroll-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tillroll-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
