@@ -34,8 +34,8 @@ def test_one_result_for_each_row(odd, report):
 
 def test_next_of_odd_rows(odd):
     docs = odd.withColumn("text", F.coalesce("text", F.lit("")))
-    assert sketches.with_next_document(docs, ["text"]).where("next_text IS NOT NULL").count() == len(ROWS)
-    assert sketches.with_next_document(docs.limit(0), ["text"]).count() == 0
+    assert sketches.with_next_document(docs, docs.select("doc_id"), ["text"]).where("next_text IS NOT NULL").count() == len(ROWS)
+    assert sketches.with_next_document(docs.limit(0), docs.select("doc_id").limit(0), ["text"]).count() == 0
 
 
 def test_filters_keep_columns_and_clean_rows(spark, odd, benchmark):

@@ -58,28 +58,30 @@ def hex_sketch(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda value: F.lower(F.lpad(F.hex(value), 16, "0"))), "")
 
 
-def _block_starts(docs: DataFrame, samples: int = 20) -> list[int]:
+def _block_starts(ids: DataFrame, count: int, samples: int = 20) -> list[int]:
     """Ids that cut the documents into some four blocks a shuffle partition, from a sample of ids.
 
     As in a range partitioning, what comes to the driver grows with the number of
     partitions, not with the documents.
     """
-    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    step = max(1, docs.count() // (blocks * samples))
-    sampled = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("doc_id").distinct()
-    ids = sorted(row.doc_id for row in sampled.collect() if row.doc_id is not None)
-    return ids[::max(1, len(ids) // blocks)]
+    blocks = 4 * int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    step = max(1, count // (blocks * samples))
+    sampled = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).distinct()
+    found = sorted(row.doc_id for row in sampled.collect() if row.doc_id is not None)
+    return found[::max(1, len(found) // blocks)]
 
 
-def with_next_document(docs: DataFrame, carried: list[str]) -> DataFrame:
+def with_next_document(docs: DataFrame, ids: DataFrame, carried: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the document with the next higher doc_id; the first follows the last.
 
-    Rows without a doc_id stand at the end, rows of equal id in order of their text's
-    hash. Documents are dealt out in blocks of ids, and the first document of each
-    block is also sent to the block before it.
+    ``ids`` holds the doc_id of every row of ``docs``. It is read apart, so that columns
+    computed for ``docs`` are not computed again to place the blocks. Rows without a
+    doc_id stand at the end, rows of equal id in order of their text's hash. Documents are
+    dealt out in blocks of ids, and the first document of each block is also sent to the
+    block before it.
     """
-    starts = _block_starts(docs)
-    lowest = docs.agg(F.min("doc_id")).first()[0]
+    count, lowest = ids.agg(F.count(F.lit(1)), F.min("doc_id")).first()
+    starts = _block_starts(ids, count)
     bounds = F.array(*map(F.lit, starts)).cast("array<bigint>")
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(1, len(starts)).bit_length()))])
     # Binary search for the number of starts up to the id.
@@ -107,7 +109,7 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     ``near_edited`` and ``near_next`` compare a document with that copy and with the next document.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_document(with_sketch(docs, F.col("text"), "sketch"), ["text", "sketch"])
+    rows = with_next_document(with_sketch(docs, F.col("text"), "sketch"), docs.select("doc_id"), ["text", "sketch"])
     length = F.length("text")
     quarter = F.floor(length / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - quarter), F.substring("next_text", F.lit(1), quarter))
