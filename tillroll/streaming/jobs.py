@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import with_cart_time
 from tillroll.operators import sales
+from tillroll.operators.flatten import line_count
 from tillroll.schemas import CART_FEED, CART_ITEMS, PRODUCT_FEED
 from tillroll.session import ensure_utc, work_dir
 from tillroll.sources.table_store import TableStore
@@ -24,11 +25,15 @@ from tillroll.streaming.upserts import (LINEAGE, CartItemRefresh, StreamUpsert,
 
 def feed_stream(spark: SparkSession, data_dir: str, feed: str, schema,
                 files_per_batch: int | None = None) -> DataFrame:
-    """The landing folder's files of one feed (``<feed>*.parquet``) read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{feed}*.parquet")
+    """One feed of the landing folder read as a stream.
+
+    The feed is every file or folder named ``<feed>*.parquet``; the files in such a
+    folder may have any name.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{feed}*.parquet")
 
 
 def _product_upsert(spark: SparkSession, store: TableStore, runs: DataFrame) -> StreamUpsert:
@@ -79,8 +84,7 @@ def run_cart_upserts(spark: SparkSession, data_dir: str, root: str,
         f"{root}/checkpoints/carts")
     query.awaitTermination()
     store.recover()
-    if "cart_items:final" not in store.tags():
-        refresh.finish()
+    refresh.finish()
     return store
 
 
@@ -88,33 +92,41 @@ def _table(store: TableStore, name: str) -> DataFrame:
     return store.spark.read.parquet(store.current[name]).drop(*LINEAGE)
 
 
-def stream_product_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product table maintained from the product feed read as a stream."""
-    return _table(run_product_upserts(spark, data_dir, work_dir(spark)), "products")
+def stream_product_upserts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Product table maintained from the product feed read as a stream.
+
+    ``root`` holds the stream's tables and checkpoints. A call with the same folder goes
+    on where the last one stopped; without it a new folder is taken. The same holds for
+    the other streams.
+    """
+    return _table(run_product_upserts(spark, data_dir, root or work_dir(spark)), "products")
 
 
-def stream_cart_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cart_upserts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cart headers (and, beside them, the cart items) maintained from the cart stream."""
-    return _table(run_cart_upserts(spark, data_dir, work_dir(spark)), "carts")
+    return _table(run_cart_upserts(spark, data_dir, root or work_dir(spark)), "carts")
+
+
+def _appended(stream: DataFrame, root: str, name: str) -> DataFrame:
+    """All rows of ``stream`` so far, appended exactly once to a Parquet table under ``root``."""
+    query = (stream.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{root}/checkpoints/{name}")
+             .trigger(availableNow=True).start(f"{root}/{name}"))
+    query.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/{name}")
 
 
-def stream_dedup_cart_records(spark: SparkSession, data_dir: str,
-                              delay: str = "1 hour") -> DataFrame:
+def stream_dedup_cart_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cart records with re-delivered copies dropped before anything downstream sees them.
 
-    A copy repeats ``(load_id, seq)``; its key is remembered until the fetch-time
-    watermark passes, after which no copy can still arrive and the state is dropped.
+    A copy repeats ``(load_id, seq)``. Files may arrive in any order, so no fetch time
+    tells that a key is done with: the state keeps one small key for each record. For
+    long feeds set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+    provider, which holds it on disk.
     """
     ensure_utc(spark)
-    root = work_dir(spark)
-    stream = (feed_stream(spark, data_dir, "cart_feed", CART_FEED)
-              .withWatermark("fetched_at", delay)
-              .dropDuplicatesWithinWatermark(["load_id", "seq"]))
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoints/dedup")
-             .trigger(availableNow=True).start(f"{root}/cart_records"))
-    query.awaitTermination()
-    return spark.read.schema(CART_FEED).parquet(f"{root}/cart_records")
+    stream = feed_stream(spark, data_dir, "cart_feed", CART_FEED).dropDuplicates(["load_id", "seq"])
+    return _appended(stream, root or work_dir(spark), "cart_records")
 
 
 class KeyedReplace:
@@ -147,21 +159,19 @@ def _run_aggregate(spark: SparkSession, aggregate: DataFrame, table: str,
     return spark.read.parquet(store.current[table]) if table in store.current else None
 
 
-def stream_arrivals_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, distinct carts and lines arriving per load and minute of fetch time."""
+def stream_arrivals_per_minute(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Records, distinct carts and lines arriving per load and minute of fetch time.
+
+    The stream appends one narrow row per record and keeps no state, so records that
+    arrive late count like any other. The rows are counted when the result is read.
+    """
     ensure_utc(spark)
-    stream = feed_stream(spark, data_dir, "cart_feed", CART_FEED).withWatermark("fetched_at",
-                                                                                "10 minutes")
-    counts = (stream.groupBy("load_id", F.window("fetched_at", "1 minute"))
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.size(F.collect_set("id")).cast("bigint").alias("distinct_carts"),
-                   F.sum(F.coalesce(F.size("products"), F.lit(0))).cast("bigint").alias("lines"))
-              .select("load_id", F.col("window.start").alias("window_start"), "records",
-                      "distinct_carts", "lines"))
-    result = _run_aggregate(spark, counts, "arrivals", ["load_id", "window_start"])
-    return result if result is not None else spark.createDataFrame(
-        [], "load_id int, window_start timestamp, records bigint, distinct_carts bigint, "
-            "lines bigint")
+    arrivals = feed_stream(spark, data_dir, "cart_feed", CART_FEED).select(
+        "load_id", F.date_trunc("minute", "fetched_at").alias("window_start"), "id",
+        line_count(F.col("products")).cast("bigint").alias("lines"))
+    return (_appended(arrivals, root or work_dir(spark), "arrivals").groupBy("load_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("distinct_carts"),
+                 F.sum("lines").alias("lines")))
 
 
 def stream_daily_sales_watermarked(spark: SparkSession, data_dir: str,
@@ -185,13 +195,13 @@ def stream_daily_sales_watermarked(spark: SparkSession, data_dir: str,
         [], "sales_date date, cart_records bigint, carts_est bigint")
 
 
-def stream_mart_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mart_sales_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily sales mart kept current while the product and cart feeds stream in.
 
     After every cart micro-batch the mart is recomputed from the current
     streamed tables (current prices restate every day, so it is not additive).
     """
-    root = work_dir(spark)
+    root = root or work_dir(spark)
     products = run_product_upserts(spark, data_dir, root)
     product_path = products.current["products"]
 

@@ -28,15 +28,6 @@ def _fields(schema) -> list[str]:
     return [f.name for f in schema.fields if f.name != "id"]
 
 
-def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None
-                     ) -> DataFrame:
-    """A landed feed folder (or file) read as a stream of Parquet files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 def keep_greater(current: DataFrame, incoming: DataFrame, key: str = "id",
                  keep_min: tuple[str, ...] = ()) -> DataFrame:
     """Per key, the row with the greatest ``(_load_id, _seq)`` of stored and incoming rows.
@@ -143,12 +134,12 @@ class CartItemRefresh:
         stored = self._records()
         combined = fresh if stored is None else stored.unionByName(fresh)
         records = latest_per_key(combined, ["load_id", "id"], ["products", "seq"], order=("seq",))
-        seen = combined.agg(F.max("load_id")).first()[0]
         paths = {"cart_load_records": self.store.write("cart_load_records", records)}
-        if seen is None:
-            return paths
-        complete = runs.where(F.col("load_id") <= F.lit(seen)) if final else \
-            runs.where(F.col("load_id") < F.lit(seen))
+        if final:  # also a load that delivered no carts, which empties the items
+            complete = runs
+        else:
+            seen = combined.agg(F.max("load_id")).first()[0]
+            complete = runs.where(F.col("load_id") < F.lit(seen))
         last = complete.agg(F.max_by(F.struct("load_id", "stage_at"), "load_id")).first()[0]
         if last is not None:
             records = self.store.spark.read.parquet(paths["cart_load_records"])
@@ -160,8 +151,12 @@ class CartItemRefresh:
         return paths
 
     def finish(self) -> None:
-        """Input exhausted: every committed load has arrived; publish its items."""
+        """Input exhausted: every committed load has arrived; publish the last one's items, once."""
+        last = committed_loads(self.load_runs, "carts").agg(F.max("load_id")).first()[0]
+        tag = f"cart_items:load-{last}"
+        if tag in self.store.tags():
+            return
         empty = self.store.spark.createDataFrame([], "load_id int, id bigint, seq bigint, "
                                                      "products array<struct<productId:bigint,"
                                                      "quantity:int>>")
-        self.store.publish(self(empty, -1, final=True), tag="cart_items:final")
+        self.store.publish(self(empty, -1, final=True), tag=tag)
