@@ -11,8 +11,9 @@ is that of its worst window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
@@ -21,35 +22,47 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import materialise, read_table
 
-WINDOW = 8           # letter groups start at this many places of a window
+WINDOW = 8           # letter groups start at this many places of a window; a power of two
 GAP_WEIGHT = 0.4     # for each character skipped inside a group
 REACH = 5            # distance of a group's last letter from its first
 _GROUPS = [(*places, GAP_WEIGHT ** (places[-1] - 3)) for places in combinations(range(1, REACH + 1), 3)]
-_BLOCK = 1 << 22
+_BLOCK = 1 << 22     # characters of short texts that are scored together
+_STEP = 1 << 15      # places scored at once, few enough to stay in the processor's cache
 
 # Letters a-z are 1 to 26, in either case; white space is 27, so that a word's start counts;
 # all else is 0 and only ever a gap. An accented Latin letter is two bytes: the first is
 # left out and the second, by its last five bits, stands for the letter without accent.
 _PLAIN = "aaaaaaaceeeeiiiidnooooooouuuuyts"
-_CODES = np.zeros(256, np.uint32)
+_CODES = np.zeros(256, np.int64)
 for _letter in range(26):
     _CODES[[ord("a") + _letter, ord("A") + _letter]] = _letter + 1
 _CODES[[32, *range(9, 14)]] = 27
 _CODES[128:192] = [ord(_PLAIN[_byte % 32]) - ord("a") + 1 for _byte in range(64)]
 
 
+def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts.
+
+    Each stands between spaces, with room for a whole window after its last letter.
+    """
+    room = b" " + bytes(WINDOW + REACH)
+    data = np.frombuffer(b"".join(b"\xff " + (text or "").encode("utf-8", "surrogatepass") + room for text in texts),
+                         np.uint8)
+    marks, left_out = np.flatnonzero(data == 255), np.flatnonzero(data >= 192)
+    return data[data < 192], marks - np.searchsorted(left_out, marks)
+
+
 def _codes(text: str | None) -> np.ndarray:
-    """Letter codes between white space, with room for a whole window after the last letter."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    inner = _CODES[data[data < 192]]
-    return np.concatenate([_CODES[[32]], inner, _CODES[[32]], np.zeros(WINDOW + REACH, np.uint32)])
+    """The letter codes of one text."""
+    return _CODES[_joined([text])[0]]
 
 
-def _groups(codes: np.ndarray) -> list[tuple[np.ndarray, float]]:
+def _groups(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """For each way to skip characters, the letter group that starts at every place, and its weight."""
     count = len(codes) - REACH
     shifted = [codes[place:place + count] for place in range(REACH + 1)]
-    return [(shifted[0] << 15 | shifted[a] << 10 | shifted[b] << 5 | shifted[c], weight) for a, b, c, weight in _GROUPS]
+    for a, b, c, weight in _GROUPS:
+        yield shifted[0] << 15 | shifted[a] << 10 | shifted[b] << 5 | shifted[c], weight
 
 
 class Landmarks:
@@ -87,21 +100,30 @@ class ToxicityModel:
         single = np.zeros(len(codes) - REACH, np.float32)
         for groups, weight in _groups(codes):
             single += np.float32(weight) * self.weights[groups]
-        through = np.concatenate([[0.0], np.cumsum(single, dtype=np.float64)])
-        return through[WINDOW:] - through[:-WINDOW] + self.offset
-
-    def margin(self, text: str | None) -> float:
-        """The score of the worst window."""
-        codes = _codes(text)
-        return max(float(self.windows(codes[at:at + _BLOCK + WINDOW + REACH]).max())
-                   for at in range(0, len(codes) - WINDOW - REACH, _BLOCK))
+        width = 1
+        while width < WINDOW:
+            single, width = single[:-width] + single[width:], 2 * width
+        return single + np.float32(self.offset)
+
+    def margins(self, texts: Sequence[str | None]) -> np.ndarray:
+        """The score of each text's worst window."""
+        worst, reach = [np.zeros(0, np.float32)], WINDOW + REACH - 1
+        blocks = np.cumsum([len(text or "") for text in texts]) // _BLOCK
+        for _, members in groupby(zip(blocks, texts), key=lambda member: member[0]):
+            data, starts = _joined([text for _, text in members])
+            scores = np.concatenate([self.windows(_CODES[data[at:at + _STEP + reach]])
+                                     for at in range(0, len(data) - reach, _STEP)])
+            bounds = np.repeat(starts, 2)[1:]
+            bounds[::2], bounds[1::2] = starts, starts[1:] - reach
+            worst.append(np.maximum.reduceat(scores, bounds)[::2])
+        return np.concatenate(worst)
 
     def between(self, toxic: list[str], worst: list[str], clean_documents: int) -> ToxicityModel:
         """The model with its offset moved to where the fewest toxic sentences and clean documents go wrong.
 
         ``worst`` are the highest-scoring sentences of all clean documents.
         """
-        bad, good = (np.sort([self.margin(text) for text in texts]) for texts in (toxic, worst))
+        bad, good = (np.sort(self.margins(texts)) for texts in (toxic, worst))
         limits = np.unique(np.concatenate([bad, good]))
         limits = np.append((limits[1:] + limits[:-1]) / 2, limits[-1] + 1)
         wrong = (np.searchsorted(bad, limits) / len(bad)
@@ -109,9 +131,9 @@ class ToxicityModel:
         least = limits[wrong <= wrong.min() + 1e-3]
         return ToxicityModel(self.weights, self.offset - float(least[len(least) // 2]))
 
-    def score(self, text: str | None) -> float:
-        """Between 0 and 1; a text without letters scores like a harmless one."""
-        return float(1 / (1 + np.exp(-4 * np.clip(self.margin(text), -9, 9))))
+    def scores(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Between 0 and 1 for each text; one without letters scores like a harmless one."""
+        return 1 / (1 + np.exp(-4 * np.clip(self.margins(texts).astype(np.float64), -9, 9)))
 
 
 def _separate(points: np.ndarray, signs: np.ndarray, softness: float = 1e-3) -> np.ndarray:
@@ -229,7 +251,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """The model's score of a text column."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(text) for text in texts], dtype="float64")
+        return pd.Series(model.scores(texts), dtype="float64")
 
     return score(text)
 
