@@ -16,6 +16,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,12 @@ class WordEncoder:
             yield ids[np.repeat(starts[own] - through + size, size) + np.arange(through[-1])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_file)
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", path))
 
@@ -138,7 +145,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     executors; a repeated task writes the same file again.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype)
         doc_ids, sizes = [], []
 
