@@ -4,8 +4,9 @@ The fact joins current cart items to their cart header and product (inner) and
 to the customer (left outer). Carts are joined to customers before they meet the
 items because headers are several times smaller than lines, so the wide side is
 exchanged only for the cart and product joins. Adaptive execution turns a join
-into a broadcast when the runtime size of a side is under Spark's threshold and
-splits skewed partitions (a house account, featured products) otherwise.
+into a broadcast when the runtime size of a side is under Spark's threshold. It does
+not split a hot key (a house account, featured products) beyond that, as the customer
+and product sides are aggregates that feed the join without a shuffle of their own.
 """
 
 from __future__ import annotations
