@@ -2,9 +2,10 @@
 
 Texts and questions are turned into templates: numbers, names and units become typed
 placeholders, letters are lower-cased and trailing punctuation goes. Runs of template
-words are hashed and joined. A document holds a question if it has at least
-``min_share`` of the question's runs and fills its placeholders consistently: each name,
-number or unit of the question stands for one value throughout the document's copy.
+words are hashed and joined. Runs that stand as far from the document's start as from the
+question's, but for one shift, belong to one copy. A document holds a question if one of its
+copies has at least ``min_share`` of the question's runs and fills its placeholders
+consistently: each name, number or unit of the question stands for one value throughout.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5,
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Null texts and questions of fewer than ``window`` words never match.
-    Repeated rows give one result. Only the question windows may be broadcast, and only
+    Repeated rows give one result, with the figures of the best copy. A copy may have words put in
+    or left out; its runs are those nearest to its shift, at most a question's length away. Only the question windows may be broadcast, and only
     when their written table is below Spark's broadcast threshold.
     """
     items = materialise(template_windows(benchmark.select("item_id", "text").distinct(), "item_id", window)
@@ -63,18 +65,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
     met = materialise(template_windows(keyed, "doc", window).join(items, "window").drop("window"))
     lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("runs"))
-    shares = (met.groupBy("doc", "item_id").agg(F.countDistinct("item_at").alias("found"))
-              .join(lengths, "item_id").withColumn("share", F.col("found") / F.col("runs"))
-              .where(F.col("share") >= min_share))
-    # The value that a question's word most often has in the document, against all its uses.
-    slots = (met.select("doc", "item_id", F.explode(F.array(
-                 F.struct(F.col("item_first").alias("asked"), F.col("first").alias("given")),
-                 F.struct(F.col("item_last").alias("asked"), F.col("last").alias("given")))).alias("slot"))
-             .groupBy("doc", "item_id", "slot").agg(F.count(F.lit(1)).alias("uses"))
-             .groupBy("doc", "item_id", "slot.asked").agg(F.max("uses").alias("agreeing"), F.sum("uses").alias("uses"))
-             .groupBy("doc", "item_id").agg((F.sum("agreeing") / F.sum("uses")).alias("consistency")))
-    return (shares.join(slots, ["doc", "item_id"]).where(F.col("consistency") >= min_share)
-            .select("doc.doc_id", "doc.text_hash", "item_id", "share", "consistency"))
+    enough = (met.groupBy("doc", "item_id").agg(F.countDistinct("item_at").alias("found"))
+              .join(lengths, "item_id").where(F.col("found") / F.col("runs") >= min_share).drop("found"))
+    hits = materialise(met.join(enough, ["doc", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
+                       .withColumn("band", F.floor(F.col("shift") / F.col("runs"))))
+    # A word put in or left out breaks a copy in two and costs it at least window - 1 runs, which
+    # limits the breaks. So the longest piece of a copy has at least this many runs.
+    piece = min_share * F.col("runs") / (1 + (1 - min_share) * F.col("runs") / max(1, window - 1))
+    copies = (hits.groupBy("doc", "item_id", "runs", "band", F.col("shift").alias("copy"))
+              .agg(F.countDistinct("item_at").alias("found")).where(F.col("found") >= piece - 1e-9)
+              .select("doc", "item_id", "copy", F.explode(F.array(*[F.col("band") + n for n in (-1, 0, 1)])).alias("band")))
+    distance = F.abs(F.col("shift") - F.col("copy"))
+    nearest = (copies.join(hits, ["doc", "item_id", "band"]).where(distance <= F.col("runs"))
+               .groupBy("doc", "item_id", "copy", "runs", "item_at")
+               .agg(F.min_by(F.array(F.struct(F.col("item_first").alias("asked"), F.col("first").alias("given")),
+                                     F.struct(F.col("item_last").alias("asked"), F.col("last").alias("given"))),
+                             F.struct(distance, "shift")).alias("slots")))
+    # The value that a question's word most often has in the copy, against all its uses; each run has two.
+    copy = ["doc", "item_id", "copy", "runs"]
+    judged = (nearest.select(*copy, F.explode("slots").alias("slot"))
+              .groupBy(*copy, "slot").agg(F.count(F.lit(1)).alias("uses"))
+              .groupBy(*copy, "slot.asked").agg(F.max("uses").alias("agreeing"), F.sum("uses").alias("uses"))
+              .groupBy(*copy).agg((F.sum("uses") / 2 / F.col("runs")).alias("share"),
+                                  (F.sum("agreeing") / F.sum("uses")).alias("consistency")))
+    return (judged.where((F.col("share") >= min_share) & (F.col("consistency") >= min_share))
+            .groupBy("doc", "item_id").agg(F.max(F.struct("share", "consistency")).alias("best"))
+            .select("doc.doc_id", "doc.text_hash", "item_id", "best.share", "best.consistency"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5,
