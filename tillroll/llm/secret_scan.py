@@ -23,8 +23,8 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}",
     "account": (r"""(?i)(?:client_id|key_id|account|username|login|user)["']?\x20*[:=]\x20*["']?"""
                 r"""[A-Za-z0-9+/_.@-]{3,}"""),
-    "loose_secret": (r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])(?=[0-9A-Z+/]*[a-z])"
-                     r"[A-Za-z0-9+/]{32,64}={0,2}(?![A-Za-z0-9+/=_-])"),
+    "loose_secret": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])(?=[0-9A-Z+/]*[a-z])"
+                     r"[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/=_-])"),
     "endpoint": (r"""(?i)https?://[^\s"'<>|,]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?"""
                  r"""[A-Za-z0-9.-]+(?::[0-9]{1,5})?"""),
 }
