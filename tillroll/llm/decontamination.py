@@ -1,7 +1,8 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts and questions are turned into templates: numbers, names and units become typed
-placeholders, letters are lower-cased and trailing punctuation goes. Runs of template
+placeholders, letters are lower-cased and trailing punctuation goes. Names are also tried as
+they are, as they can't be told from other words in texts of one case. Runs of template
 words are hashed and joined. Runs that stand as far from the document's start as from the
 question's, but for one shift, belong to one copy. A document holds a question if one of its
 copies has at least ``min_share`` of the question's runs and fills its placeholders
@@ -18,35 +19,43 @@ from tillroll.llm.common import computed_once, materialise, read_table, words
 # Replacements in order. None adds or removes white space, so word numbers stay the same.
 TEMPLATE_RULES = [
     (r"[0-9]+(?:[.,:/][0-9]+)*", "#"),
-    (r"(?<=#)(\x20?)(?:km|cm|mm|kg|mg|ml|lb|mph|miles?|metres?|meters?|hours?|minutes?|seconds?|days?"
+    (r"(?i)(?<=#)(\x20?)(?:km|cm|mm|kg|mg|ml|lb|mph|miles?|metres?|meters?|hours?|minutes?|seconds?|days?"
      r"|years?|euros?|dollars?|cents?|percent|m|g|l|s|h|%|€|°C)(?![\p{L}\p{N}])", "$1~"),
-    (r"(?<=[\p{Ll}\p{N}#~,;]\x20)\p{Lu}[\p{Ll}]+", "@"),
-    (r"(?<=[\p{L}#~@])[.,;:!?\"')]+(?![\p{L}\p{N}#@])", ""),
+    (r"(?<=[\p{L}#~])[.,;:!?\"')]+(?![\p{L}\p{N}#])", ""),
 ]
+# Whether a sentence starts with a name can't be told from one text, so any capitalised word may be one.
+NAME = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+"
 
 
 def template(text: Column) -> Column:
-    """The text with typed placeholders, as many words as before."""
+    """The text with placeholders for numbers and units, as many words as before."""
     for pattern, placeholder in TEMPLATE_RULES:
         text = F.regexp_replace(text, pattern, placeholder)
-    return F.lower(text)
+    return text
 
 
 def template_windows(rows: DataFrame, key: str, size: int) -> DataFrame:
     """(key, at, window, first, last): each run of ``size`` template words of each text.
 
+    A run with capitalised words comes twice: with names as placeholders, and in lower
+    case only, so that it also meets copies in other case.
     ``first`` and ``last`` are hashes of the run's outer words as written. Texts with
     fewer words have no run.
     """
     split = computed_once(rows.where(F.col("text").isNotNull()), "written", words(F.col("text")))
-    split = computed_once(split, "plain", words(template(F.col("text"))))
+    split = computed_once(split, "template", template(F.col("text")))
+    split = computed_once(split, "plain", words(F.lower("template")))
+    split = computed_once(split, "named", words(F.lower(F.regexp_replace("template", NAME, "@"))))
     starts = F.sequence(F.lit(1), F.size("plain") - (size - 1))
     runs = F.transform(starts, lambda at: F.struct(
-        F.xxhash64(F.slice("plain", at, size)).alias("window"),
+        at.alias("at"),
+        F.array_distinct(F.array(F.xxhash64(F.slice("named", at, size)),
+                                 F.xxhash64(F.slice("plain", at, size)))).alias("windows"),
         F.xxhash64(F.get("written", at - 1)).alias("first"),
         F.xxhash64(F.get("written", at + (size - 2))).alias("last")))
     return (split.where((F.size("plain") >= size) & (F.size("plain") == F.size("written")))
-            .select(key, F.posexplode(runs).alias("at", "run")).select(key, "at", "run.*"))
+            .select(key, F.explode(runs).alias("run"))
+            .select(key, "run.at", F.explode("run.windows").alias("window"), "run.first", "run.last"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5,
@@ -55,9 +64,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5,
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Null texts and questions of fewer than ``window`` words never match.
-    Repeated rows give one result, with the figures of the best copy. A copy may have words put in
-    or left out; its runs are those nearest to its shift, at most a question's length away. Only the question windows may be broadcast, and only
-    when their written table is below Spark's broadcast threshold.
+    Repeated rows give one result, with the figures of the best copy. A copy may have words
+    put in or left out; its runs are those nearest to its shift, at most a question's length
+    away. Only the question windows may be broadcast, and only when their written table is
+    below Spark's broadcast threshold.
     """
     items = materialise(template_windows(benchmark.select("item_id", "text").distinct(), "item_id", window)
                         .select("item_id", F.col("at").alias("item_at"), "window",
