@@ -80,6 +80,24 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("l.fingerprint").alias("low"), F.col("r.fingerprint").alias("high")))
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, first_id, root, component_id) for each fingerprint of ``prints`` (doc_id, fingerprint).
+
+    ``root`` is a fingerprint of the group. It also tells groups apart that have the same
+    component_id, or none.
+    """
+    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(link_fingerprints(distinct, max_bits))
+    linked = materialise(roots.select(F.col("node").alias("fingerprint"), "root")
+                         .union(roots.select("root", "root").distinct())
+                         .join(distinct, "fingerprint"))
+    lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"))
+    moved = linked.join(lowest, "root").select("fingerprint", "root", "lowest_id")
+    return materialise(distinct.join(moved, "fingerprint", "left")
+                       .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"),
+                               F.coalesce("lowest_id", "first_id").alias("component_id")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text, ...).
 
@@ -89,16 +107,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     rows come back as often as they came. Other columns are ignored.
     """
     prints = materialise(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(link_fingerprints(distinct, max_bits))
-    linked = materialise(roots.select(F.col("node").alias("fingerprint"), "root")
-                         .union(roots.select("root", "root").distinct())
-                         .join(distinct, "fingerprint"))
-    lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"))
-    moved = linked.join(lowest, "root").select("fingerprint", "lowest_id")
-    groups = materialise(distinct.join(moved, "fingerprint", "left")
-                         .select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id")))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(fingerprint_groups(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -106,9 +115,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     Of repeated rows one stays. A group without any doc_id keeps one row.
     """
-    groups = materialise(near_duplicate_groups(docs, shingle_words, max_bits))
-    keepers = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .groupBy("component_id").agg(F.min("fingerprint").alias("keep_print")))
+    groups = fingerprint_groups(with_fingerprint(docs.select("doc_id", "text"), shingle_words), max_bits)
+    keepers = (groups.where(F.col("first_id").eqNullSafe(F.col("component_id")))
+               .groupBy("root", "component_id").agg(F.min("fingerprint").alias("keep_print")))
     marked = with_fingerprint(docs, shingle_words, "keep_print")
     kept = marked.join(keepers, marked["doc_id"].eqNullSafe(keepers["component_id"])
                        & (marked["keep_print"] == keepers["keep_print"]), "left_semi")
