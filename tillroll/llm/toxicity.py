@@ -2,7 +2,8 @@
 
 Two character windows are alike if they share groups of four letters in the same order,
 also with other characters between them; each such gap lowers a group's weight. So an
-insult matches with characters inserted or spaced out, and with other endings. The
+insult matches with characters inserted, and with other endings. Letters that each stand
+alone are drawn together first, so it also matches when it is wholly spaced out. The
 machine is trained on sentences of labelled documents, in the space that the kernel spans
 with a few landmark words (the Nystroem method). There it is linear, so the whole model
 folds into one weight for each letter group, and a text is scored in one pass: its score
@@ -38,18 +39,31 @@ for _letter in range(26):
     _CODES[[ord("a") + _letter, ord("A") + _letter]] = _letter + 1
 _CODES[[32, *range(9, 14)]] = 27
 _CODES[128:192] = [ord(_PLAIN[_byte % 32]) - ord("a") + 1 for _byte in range(64)]
+_LETTER = (_CODES > 0) & (_CODES < 27)
+
+
+def _spacing(data: np.ndarray) -> np.ndarray:
+    """Where one to three other characters part two letters that stand alone, as in 'w o r d'."""
+    letter = _LETTER[data]
+    alone = np.flatnonzero(letter[1:-1] & ~letter[:-2] & ~letter[2:]) + 1
+    near = np.diff(alone) <= 4
+    places = alone[:-1][near, None] + np.arange(1, 4)
+    return places[places < alone[1:][near, None]]
 
 
 def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts.
 
-    Each stands between spaces, with room for a whole window after its last letter.
+    Each stands between spaces, with room for a whole window after its last letter. What
+    parts single letters is left out.
     """
     room = b" " + bytes(WINDOW + REACH)
     data = np.frombuffer(b"".join(b"\xff " + (text or "").encode("utf-8", "surrogatepass") + room for text in texts),
                          np.uint8)
     marks, left_out = np.flatnonzero(data == 255), np.flatnonzero(data >= 192)
-    return data[data < 192], marks - np.searchsorted(left_out, marks)
+    data, marks = data[data < 192], marks - np.searchsorted(left_out, marks)
+    spacing = _spacing(data)
+    return np.delete(data, spacing), marks - np.searchsorted(spacing, marks)
 
 
 def _codes(text: str | None) -> np.ndarray:
