@@ -7,8 +7,8 @@ word; two variants that are equal and lack a word at the same place prove one re
 word. So each match is verified by where its keys come from, and it is enough to know the
 earliest line under each key: no pairs of lines are formed.
 
-One edit leaves either the first or the last words of a line alone, so only lines that
-share these with another line are indexed at all.
+One edit leaves either the first or the last half of a line alone, so only lines that
+share a half with another line are indexed at all.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     return later[0].union(later[1]).union(later[2]).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """(doc_id, text, n_lines, n_removed): every row of ``docs`` (doc_id, text, ...) without repeated lines.
 
     Lines count in order of doc_id and place; the earliest stays. White space around a
@@ -69,13 +69,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     each = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line_text"))
     split = computed_once(each, "in_words", words(F.col("line_text"))).where(F.size("in_words") > 0)
-    edge = min_words // 2
+    # Half the words of the line itself, and of one that lacks a word.
+    size = F.size("in_words")
+    halves = F.array_distinct(F.array(F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")))
     placed = materialise(split.select(
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "at").alias("first"),
         F.xxhash64("in_words").alias("line"),
-        F.when(F.size("in_words") >= min_words, F.array(
-            F.xxhash64(F.lit(0), F.slice("in_words", 1, edge)),
-            F.xxhash64(F.lit(1), F.slice("in_words", -edge, edge)))).alias("edges")))
+        F.when(size >= min_words, F.flatten(F.transform(halves, lambda half: F.array(
+            F.xxhash64(F.lit(0), F.slice("in_words", 1, half)),
+            F.xxhash64(F.lit(1), F.slice("in_words", -half, half)))))).alias("edges")))
     distinct = materialise(placed.groupBy("line").agg(F.min("first").alias("first"), F.first("edges").alias("edges")))
     edges = distinct.select("line", F.explode("edges").alias("edge"))
     shared = materialise(edges.groupBy("edge").agg(F.min("line").alias("low"), F.max("line").alias("high"))
