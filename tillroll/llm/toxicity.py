@@ -28,6 +28,8 @@ GAP_WEIGHT = 0.4     # for each character skipped inside a group
 REACH = 5            # distance of a group's last letter from its first
 _GROUPS = [(*places, GAP_WEIGHT ** (places[-1] - 3)) for places in combinations(range(1, REACH + 1), 3)]
 _BLOCK = 1 << 22     # characters of short texts that are scored together
+# Pieces of a long sentence: up to 2,000 characters every 1,900, so that no word is lost at a cut.
+_PIECES = r"(?s)(?=(.{1,2000})).{1,1900}"
 _STEP = 1 << 15      # places scored at once, few enough to stay in the processor's cache
 
 # Letters a-z are 1 to 26, in either case; white space is 27, so that a word's start counts;
@@ -220,7 +222,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     ones far more often than chance and the size of the vocabulary allow. At most
     ``max_sentences`` toxic sentences with such a word come to the driver, and in each of
     the ``rounds`` as many harmless ones: those that the model so far finds worst among
-    all sentences of the sample. Rows without a label are left out. If no typical word is
+    all sentences of the sample. Long sentences count as overlapping pieces. Rows without a label are left out. If no typical word is
     found, every text gets the same low score.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
@@ -230,7 +232,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     sentences = materialise(
         docs.select("doc_id", "text").join(sample, "doc_id")
         .select("toxic", F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("sentence"))
-        .where(F.length("sentence").between(3, 2000))
+        .withColumn("sentence", F.explode(F.when(F.length("sentence") <= 2000, F.array("sentence"))
+                                          .otherwise(F.regexp_extract_all("sentence", F.lit(_PIECES), F.lit(1)))))
+        .where(F.length("sentence") >= 3)
         .groupBy("sentence").agg(F.max(F.col("toxic") == 1).alias("toxic")))
     in_words = F.array_distinct(F.regexp_extract_all(F.lower("sentence"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     counts = materialise(sentences.select("toxic", F.explode(in_words).alias("word")).groupBy("word")
