@@ -106,7 +106,8 @@ def with_next_document(docs: DataFrame, ids: DataFrame, carried: list[str]) -> D
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last quarter is another document's start.
 
-    ``near_edited`` and ``near_next`` compare a document with that copy and with the next document.
+    ``near_edited`` and ``near_next`` compare a document with that copy and with the next document,
+    ``n_shingles`` estimates its distinct shingles and ``within_edited`` the share of them in the copy.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next_document(with_sketch(docs, F.col("text"), "sketch"), docs.select("doc_id"), ["text", "sketch"])
@@ -120,4 +121,6 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "n_chars", "edited_sha256", hex_sketch(F.col("sketch")).alias("fingerprint"),
                        hex_sketch(F.col("edited_sketch")).alias("edited_fingerprint"),
                        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                       resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+                       resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+                       distinct_shingles(F.col("sketch")).alias("n_shingles"),
+                       containment(F.col("sketch"), F.col("edited_sketch")).alias("within_edited"))
