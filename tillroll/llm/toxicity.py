@@ -222,8 +222,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     ones far more often than chance and the size of the vocabulary allow. At most
     ``max_sentences`` toxic sentences with such a word come to the driver, and in each of
     the ``rounds`` as many harmless ones: those that the model so far finds worst among
-    all sentences of the sample. Long sentences count as overlapping pieces. Rows without a label are left out. If no typical word is
-    found, every text gets the same low score.
+    all sentences of the sample. Long sentences count as overlapping pieces. Rows without a
+    label are left out. If no typical word is found, every text gets the same low score.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
     picked = [known.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents // 2)
