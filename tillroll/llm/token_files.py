@@ -33,24 +33,29 @@ from tillroll.session import work_dir
 _SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
 _UNEVEN = f"{_SPACE}{{2}}|^{_SPACE}|{_SPACE}$|\\x01"
 _FIRST = "\x01"
+_SHORT = 40  # characters of the longest word that is kept
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each different word once.
 
     Such a tokenizer never joins what stands before a single space with what follows,
-    so a text's ids are those of its space-led words in a row. Words seen before are
-    kept, at most ``most_words`` of them.
+    so a text's ids are those of its space-led words in a row. The short words seen last are
+    kept, about ``most_words`` of them. The tokenizer's special tokens count as such where
+    a text holds them, unless ``special_as_text``.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, most_words: int = 1_000_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [
+            re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uneven = "|".join([_UNEVEN, *special])
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.most_words, self.known = most_words, {}
+        self.most_words, self.known, self.older = most_words, {}, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
@@ -60,18 +65,20 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        uneven = pc.match_substring_regex(texts, self.uneven)
         whole = iter(self._encode(texts.filter(uneven).to_pylist()))
         first, nothing = (pa.scalar(value, pa.large_string()) for value in (_FIRST, ""))
         even = pc.binary_join_element_wise(first, texts.filter(pc.invert(uneven)), nothing)
         split = pc.split_pattern(even, " ")
         coded = split.flatten().dictionary_encode()
         found = coded.dictionary.to_pylist()
-        new = [word for word in found if word not in self.known]
-        if len(self.known) + len(new) > self.most_words:
-            self.known, new = {}, found
-        self.known.update(zip(new, self._encode([word[1:] if word[:1] == _FIRST else " " + word for word in new])))
-        pieces = [self.known[word] for word in found]
+        known = [self.known.get(word) or self.older.get(word) for word in found]
+        new = [word for word, ids in zip(found, known) if ids is None]
+        fresh = iter(self._encode([word[1:] if word[:1] == _FIRST else " " + word for word in new]))
+        pieces = [next(fresh) if ids is None else ids for ids in known]
+        self.known.update((word, ids) for word, ids in zip(found, pieces) if len(word) <= _SHORT)
+        if len(self.known) > self.most_words // 2:
+            self.known, self.older = {}, self.known
         ids = np.frombuffer(b"".join(pieces), self.dtype)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype.itemsize
         starts = np.cumsum(lengths) - lengths
@@ -90,7 +97,7 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> WordEncoder:
+def worker_encoder(tokenizer_file: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
     return WordEncoder(tokenizer_file)
 
@@ -145,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     executors; a repeated task writes the same file again.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype)
         doc_ids, sizes = [], []
 
