@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from itertools import groupby
 
 import numpy as np
@@ -44,11 +45,12 @@ def test_pieces_rebuild_every_document(spark):
     rows = pack(document_pieces(docs, file).repartition(3), group_rows=40).collect()
     for doc_id, pieces in groupby(sorted(rows, key=lambda row: (row.doc_id, row.piece)), lambda row: row.doc_id):
         pieces = list(pieces)
-        ids = np.frombuffer(b"".join(bytes(row.ids) for row in pieces), "<u4").tolist()
+        ids = np.frombuffer(b"".join(bytes(row.ids) for row in pieces), "<u2").tolist()
         assert ids == plain.encode(texts[doc_id] or "", add_special_tokens=False).ids + [2]
         assert [row.piece for row in pieces] == list(range(len(pieces)))
         assert [row.start for row in pieces] == [sum(other.length for other in pieces[:at]) for at in range(len(pieces))]
         assert all(row.length == 1024 for row in pieces[1:])
+        assert all(row.ids_crc32 == zlib.crc32(np.frombuffer(row.ids, "<u2").astype("<u4").tobytes()) for row in pieces)
     for _, placed in groupby(sorted(rows, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
         end = 0
         for row in placed:

@@ -19,7 +19,7 @@ def made_up_texts(count=150, seed=3):
                  for _ in range(draw.randint(0, 12))]
         text = "".join(part + draw.choice([" ", ". ", "\n", ",", "\t ", " "]) for part in parts)
         rows.append((at, text, draw.choice(["en", "fr", None])))
-    return rows + [(None, None, "en"), (1, "", None), (2, ".", "xx")]
+    return rows + [(None, None, "en"), (1, "", None), (2, ".", "xx"), (3, "words that occur once", "en")]
 
 
 def plain_counts(rows):
@@ -57,7 +57,7 @@ def plain_collocations(rows, min_count, most):
 def test_collocations_equal_a_plain_count(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
-    found = sorted(tuple(row) for row in collocations(docs, min_count=5, most=25, bits=12).collect())
+    found = sorted(tuple(row) for row in collocations(docs, min_count=5, most=25, bits=16).collect())
     assert found == plain_collocations(rows, 5, 25)
     assert len(found) > 40
 

@@ -14,6 +14,7 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, combinations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +25,34 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import materialise, read_table
 from tillroll.llm.token_files import worker_encoder
 
-PIECE = "doc_id long, piece int, start long, length long, ids binary"
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """(doc_id, piece, start, length, ids): the token ids of each document, an end id after them.
+    """(doc_id, piece, start, length, ids_crc32, ids): the token ids of each document, an end id after them.
 
     Only documents of more than ``capacity`` ids are cut, into pieces of that many; the first
-    takes what is left over. ``ids`` holds little-endian unsigned 32-bit numbers. Null and
+    takes what is left over. ``ids`` holds little-endian numbers of two bytes, of four where the
+    vocabulary needs them; the checksum is that of four-byte numbers in either case. Null and
     empty texts consist of the end id. Repeated rows are documents of their own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_file)
+        end = np.array([end_id], encoder.dtype)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part, rows = batch.slice(at, 1000), []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
-                    ids = np.append(ids, end_id).astype("<u4")
+                    ids = np.concatenate([ids, end])
                     first = (len(ids) - 1) % capacity + 1
-                    for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
-                        start = max(0, end - capacity) if piece else 0
-                        rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+                    for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
+                        start = stop - capacity if piece else 0
+                        own = ids[start:stop]
+                        rows.append((doc_id, piece, start, len(own), crc32(own.astype("<u4").tobytes()), own.tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["doc_id", "piece", "start", "length", "ids"])
+                        pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE)
 
@@ -200,5 +204,5 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = materialise(document_pieces(read_table(spark, data_dir, "documents"), tokenizer_file))
-    return pack(pieces).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                               "sequence_id", "offset")
+    return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id",
+                               "offset")

@@ -60,6 +60,7 @@ class _Block:
             columns[f"w{at}"] = pa.array(self.ids[at:at + self.starts][is_word], mask=depth[is_word] <= at)
         found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
         parts = [self.vocabulary.take(found[f"w{at}"].combine_chunks()) for at in range(LONGEST)]
+        parts[0] = pc.fill_null(parts[0], b"")  # a row of nulls alone would be left out
         phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()), null_handling="skip")
         langs = pa.array(self.langs, pa.string()).take(found["lang"].combine_chunks())
         return pa.record_batch({"lang": langs, "phrase": phrases.cast(pa.string()),
