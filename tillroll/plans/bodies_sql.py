@@ -116,3 +116,13 @@ SELECT w.record_id AS id, TRY_CAST(json_extract_string(w.record, '$.userId') AS
        t.parsed AS cart_date, f.inserted_at, w.fetched_at AS updated_at
 FROM winners w JOIN firsts f ON f.record_id = w.record_id
 LEFT JOIN cart_time t ON t.date_text = json_extract_string(w.record, '$.date')""")
+
+CART_ITEMS_FROM_BODIES_SQL = "WITH " + DECODED_BODIES_CTES + "," + _winners("carts") + """,
+lines AS (
+  SELECT record_id, fetched_at, unnest(CAST(json_extract(record, '$.products') AS JSON[])) AS line FROM winners
+  WHERE json_type(record, '$.products') = 'ARRAY' AND load_id = (
+    SELECT max(load_id) FROM classified WHERE resource = 'carts' AND outcome = 'array'))
+SELECT record_id AS cart_id, TRY_CAST(json_extract_string(line, '$.productId') AS BIGINT) AS product_id,
+       TRY_CAST(json_extract_string(line, '$.quantity') AS INT) AS quantity,
+       fetched_at AS inserted_at, fetched_at AS updated_at
+FROM lines"""

@@ -93,6 +93,19 @@ FEED_BODIES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+API_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("run_id", T.IntegerType()),
+    T.StructField("resource", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 # Landed inputs by table name.
 INPUTS = {
     "product_feed": PRODUCT_FEED,
@@ -100,6 +113,7 @@ INPUTS = {
     "cart_feed": CART_FEED,
     "load_runs": LOAD_RUNS,
     "feed_bodies": FEED_BODIES,
+    "api_responses": API_RESPONSES,
 }
 
 PRICE = T.DecimalType(12, 2)
