@@ -67,7 +67,7 @@ class _Block:
                                 "n": found["count_all"].combine_chunks()})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[_Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 18) -> Iterator[_Block]:
     """The words of a task's texts in blocks; each starts with the last words of the one before."""
     langs: dict[str, int] = {}
     words, owners, over = [], [], LONGEST - 1
@@ -89,15 +89,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[
 
 def _frequent_buckets(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
     """Which of 2^bits hash buckets hold at least ``min_count`` runs, of any length."""
-    shift = np.uint64(64 - bits)
+    shift, kind = np.uint64(64 - bits), np.min_scalar_type(min_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.int32)
+        counts = np.zeros(1 << bits, kind)  # no higher than min_count, so that a byte is enough
         for block in _blocks(batches):
             for whole, hashes in block.runs():
-                counts += np.bincount((hashes[whole] >> shift).astype(np.int64), minlength=1 << bits).astype(np.int32)
-            np.minimum(counts, min_count, out=counts)
-        chunks = counts.astype("<i4").reshape(-1, _CHUNK)
+                found, times = np.unique((hashes[whole] >> shift).astype(np.int64), return_counts=True)
+                counts[found] = np.minimum(counts[found] + times, min_count)
+        chunks = counts.reshape(-1, _CHUNK)
         used = np.flatnonzero(chunks.any(axis=1))
         for at in range(0, len(used), 256):
             part = used[at:at + 256]
@@ -108,8 +108,8 @@ def _frequent_buckets(texts: DataFrame, min_count: int, bits: int) -> np.ndarray
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-                counts = np.frombuffer(counts, "<i4")
-                sums[chunk] = np.minimum(sums.get(chunk, 0) + counts, min_count)
+                added = np.frombuffer(counts, kind) + sums.get(chunk, np.zeros(_CHUNK, np.int64))
+                sums[chunk] = np.minimum(added, min_count).astype(kind)
         yield pa.record_batch({"chunk": pa.array(list(sums), pa.int32()),
                                "often": pa.array([np.packbits(total >= min_count).tobytes() for total in sums.values()],
                                                  pa.binary())})
@@ -122,7 +122,7 @@ def _frequent_buckets(texts: DataFrame, min_count: int, bits: int) -> np.ndarray
     return often.reshape(-1)
 
 
-def phrase_edges(docs: DataFrame, min_count: int = 30, bits: int = 23) -> DataFrame:
+def phrase_edges(docs: DataFrame, min_count: int = 30, bits: int = 25) -> DataFrame:
     """(lang, phrase, n): the run that each word of the corpus starts, counted and written.
 
     A run has four words unless its piece ends before, or the longer run surely occurs less
@@ -201,7 +201,7 @@ def _held_phrases(holders: DataFrame, shorter_than: int) -> DataFrame:
 
 
 def collocations(docs: DataFrame, min_count: int = 30, held_percent: int = 80, most: int = 2000,
-                 bits: int = 23) -> DataFrame:
+                 bits: int = 25) -> DataFrame:
     """Each language's ``most`` strongest phrases: (lang, rank, phrase, a, l, r, n, score).
 
     A phrase of two to four words with ``a`` >= ``min_count`` occurrences is cut in two where its parts
