@@ -95,12 +95,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     cuts = materialise(repeated.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
                        .agg(F.collect_set("first.at").alias("cut")))
     joined = texts.join(cuts, texts["doc_id"].eqNullSafe(cuts["_id"]) & (texts["text_hash"] == cuts["_hash"]), "left")
-    cut = F.coalesce("cut", F.array().cast("array<int>"))
-    marks = computed_once(joined, "gone", F.map_from_arrays(cut, F.transform(cut, lambda _: F.lit(True))))
-    left = F.filter(F.split("text", "\n"), lambda _, at: ~F.map_contains_key("gone", at))
-    return marks.select("doc_id", F.array_join(left, "\n").alias("text"),
-                        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-                        F.size("gone").alias("n_removed"))
+    marked = computed_once(joined.withColumn("cut", F.coalesce("cut", F.array().cast("array<int>"))), "lines",
+                           F.split("text", "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
+    left = F.transform(places, lambda at: F.get("lines", at))
+    return marked.select("doc_id", F.array_join(left, "\n").alias("text"),
+                         F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.size("cut").alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
