@@ -115,13 +115,16 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     Of repeated rows one stays. A group without any doc_id keeps one row.
     """
+    own = "keep_print"
+    while own in docs.columns:
+        own += "_"
     groups = fingerprint_groups(with_fingerprint(docs.select("doc_id", "text"), shingle_words), max_bits)
     keepers = (groups.where(F.col("first_id").eqNullSafe(F.col("component_id")))
-               .groupBy("root", "component_id").agg(F.min("fingerprint").alias("keep_print")))
-    marked = with_fingerprint(docs, shingle_words, "keep_print")
+               .groupBy("root", "component_id").agg(F.min("fingerprint").alias(own)))
+    marked = with_fingerprint(docs, shingle_words, own)
     kept = marked.join(keepers, marked["doc_id"].eqNullSafe(keepers["component_id"])
-                       & (marked["keep_print"] == keepers["keep_print"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "keep_print"]).select(*docs.columns)
+                       & (marked[own] == keepers[own]), "left_semi")
+    return kept.dropDuplicates(["doc_id", own]).select(*docs.columns)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
