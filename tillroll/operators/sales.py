@@ -3,10 +3,9 @@
 The fact joins current cart items to their cart header and product (inner) and
 to the customer (left outer). Carts are joined to customers before they meet the
 items because headers are several times smaller than lines, so the wide side is
-exchanged only for the cart and product joins. Adaptive execution turns a join
-into a broadcast when the runtime size of a side is under Spark's threshold. It does
-not split a hot key (a house account, featured products) beyond that, as the customer
-and product sides are aggregates that feed the join without a shuffle of their own.
+exchanged only for the cart and product joins. Where customers or products are too
+many to broadcast, hot keys (a house account, featured products) are dealt over
+several tasks, see ``tillroll.operators.skew``.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.sales import line_id, line_revenue, sales_date
+from tillroll.operators.skew import join_lookup
 from tillroll.operators.store import StoreTables
 
 FACT_COLUMNS = ["line_id", "cart_id", "cart_date", "customer_id", "username", "city",
@@ -38,7 +38,7 @@ def _carts(tables: StoreTables) -> DataFrame:
 def cart_customers(tables: StoreTables) -> DataFrame:
     """Every cart header with its customer's username and city (NULL when unknown)."""
     customers = tables.customers.select(F.col("id").alias("customer_id"), "username", "city")
-    return _carts(tables).join(customers, "customer_id", "left")
+    return join_lookup(_carts(tables), customers, "customer_id", "left")
 
 
 def item_carts(tables: StoreTables) -> DataFrame:
@@ -48,7 +48,7 @@ def item_carts(tables: StoreTables) -> DataFrame:
 
 def item_products(tables: StoreTables) -> DataFrame:
     """Current items with their product's current title, category and price."""
-    return _items(tables).join(_products(tables), "product_id")
+    return join_lookup(_items(tables), _products(tables), "product_id")
 
 
 def sales_lines(tables: StoreTables) -> DataFrame:
@@ -58,14 +58,14 @@ def sales_lines(tables: StoreTables) -> DataFrame:
     never adds or removes lines: marts that use no customer attribute read this
     instead and skip the customer scan entirely.
     """
-    return (_items(tables).join(_carts(tables), "cart_id").join(_products(tables), "product_id")
+    return (join_lookup(item_carts(tables), _products(tables), "product_id", counted=_items(tables))
             .withColumn("line_revenue", line_revenue(F.col("price"), F.col("quantity"))))
 
 
 def sales_fact(tables: StoreTables) -> DataFrame:
     """The 12-column sales fact: one row per current item whose cart and product exist."""
-    lines = (_items(tables).join(cart_customers(tables), "cart_id")
-             .join(_products(tables), "product_id"))
+    lines = join_lookup(_items(tables).join(cart_customers(tables), "cart_id"), _products(tables),
+                        "product_id", counted=_items(tables))
     return lines.select(
         line_id(F.col("cart_id"), F.col("product_id")).alias("line_id"),
         "cart_id", "cart_date", "customer_id", "username", "city", "product_id",
