@@ -118,10 +118,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     own = "keep_print"
     while own in docs.columns:
         own += "_"
-    groups = fingerprint_groups(with_fingerprint(docs.select("doc_id", "text"), shingle_words), max_bits)
+    marked = materialise(with_fingerprint(docs, shingle_words, own))
+    groups = fingerprint_groups(marked.select("doc_id", F.col(own).alias("fingerprint")), max_bits)
     keepers = (groups.where(F.col("first_id").eqNullSafe(F.col("component_id")))
                .groupBy("root", "component_id").agg(F.min("fingerprint").alias(own)))
-    marked = with_fingerprint(docs, shingle_words, own)
     kept = marked.join(keepers, marked["doc_id"].eqNullSafe(keepers["component_id"])
                        & (marked[own] == keepers[own]), "left_semi")
     return kept.dropDuplicates(["doc_id", own]).select(*docs.columns)
