@@ -149,12 +149,18 @@ def phrase_counts(edges: DataFrame, min_count: int = 30) -> DataFrame:
     """(lang, phrase, size, n) of every phrase of one to four words that occurs ``min_count`` times.
 
     A phrase occurs as often as runs start with it: those that pass it and those that end there.
+    Each length is summed from the sums of the next longer one, which are far fewer than the runs.
     """
-    parts = F.expr("transform(sequence(1, size(split(phrase, ' '))), "
-                   "size -> struct(substring_index(phrase, ' ', size) AS phrase, size))")
-    return (edges.where("phrase <> ''").select("lang", "n", F.explode(parts).alias("part"))
-            .groupBy("lang", "part.phrase", "part.size").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= min_count))
+    runs = edges.where("phrase <> ''").withColumn("size", F.size(F.split("phrase", " ")))
+    longer = runs.where(F.col("size") == LONGEST).select("lang", "phrase", "size", "n")
+    counts = longer
+    for size in range(LONGEST - 1, 0, -1):
+        passing = longer.select("lang", F.substring_index("phrase", " ", size).alias("phrase"), "n")
+        ending = runs.where(F.col("size") == size).select("lang", "phrase", "n")
+        longer = (passing.unionByName(ending).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                  .select("lang", "phrase", F.lit(size).alias("size"), "n"))
+        counts = counts.unionByName(longer)
+    return counts.where(F.col("n") >= min_count)
 
 
 def _last_words(phrase: str, count: int):
