@@ -54,7 +54,11 @@ class WordEncoder:
         special = [] if special_as_text else [
             re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.uneven = "|".join([_UNEVEN, *special])
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Ids that begin with a space, and whether words can be encoded together: no added token spans two.
+        size = self.tokenizer.get_vocab_size()
+        self.led = np.fromiter(((self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)), bool, size)
+        self.together = not any(" " in token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.most_words, self.known, self.older = most_words, {}, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -62,6 +66,15 @@ class WordEncoder:
         return [array(code, found.ids).tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; all words are encoded as one text and told apart by it."""
+        if not words or not self.together:
+            return self._encode([" " + word for word in words])
+        joined = self._encode([" " + " ".join(words)])[0]
+        starts = np.flatnonzero(self.led[np.frombuffer(joined, self.dtype)]) * self.dtype.itemsize
+        edges = [*starts.tolist(), len(joined)]
+        return [joined[start:end] for start, end in zip(edges, edges[1:])]
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -72,11 +85,18 @@ class WordEncoder:
         split = pc.split_pattern(even, " ")
         coded = split.flatten().dictionary_encode()
         found = coded.dictionary.to_pylist()
-        known = [self.known.get(word) or self.older.get(word) for word in found]
-        new = [word for word, ids in zip(found, known) if ids is None]
-        fresh = iter(self._encode([word[1:] if word[:1] == _FIRST else " " + word for word in new]))
-        pieces = [next(fresh) if ids is None else ids for ids in known]
-        self.known.update((word, ids) for word, ids in zip(found, pieces) if len(word) <= _SHORT)
+        pieces = list(map(self.known.get, found))
+        unseen = [at for at, ids in enumerate(pieces) if ids is None]
+        for at in unseen:
+            pieces[at] = self.older.get(found[at])
+        new = [at for at in unseen if pieces[at] is None]
+        opening = [at for at in new if found[at][:1] == _FIRST]
+        later = [at for at in new if found[at][:1] != _FIRST]
+        for places, fresh in ((opening, self._encode([found[at][1:] for at in opening])),
+                              (later, self._encode_words([found[at] for at in later]))):
+            for at, ids in zip(places, fresh, strict=True):
+                pieces[at] = ids
+        self.known.update((found[at], pieces[at]) for at in unseen if len(found[at]) <= _SHORT)
         if len(self.known) > self.most_words // 2:
             self.known, self.older = {}, self.known
         ids = np.frombuffer(b"".join(pieces), self.dtype)
