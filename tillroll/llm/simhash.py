@@ -64,7 +64,11 @@ def _signed(mask: int) -> int:
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (low, high) of distinct fingerprints that differ in at most ``max_bits`` bits."""
+    """Pairs (low, high) of distinct fingerprints that differ in at most ``max_bits`` bits.
+
+    Each fingerprint has 64 keys, of which Spark's size estimate knows nothing. So the join is
+    told to shuffle: the keys of a table small enough to broadcast may not fit into one process.
+    """
     segments = max_bits // 2 + 1
     edges = [64 * i // segments for i in range(segments + 1)]
     keys = []
@@ -73,7 +77,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         segment = F.shiftrightunsigned("fingerprint", low)
         keys += [segment.bitwiseAND(F.lit(_signed(ones ^ (1 << bit)))) for bit in range(high - low)]
     variants = prints.select("fingerprint", F.posexplode(F.array(*keys)).alias("wildcard", "rest"))
-    left, right = variants.alias("l"), variants.alias("r")
+    left, right = variants.alias("l").hint("merge"), variants.alias("r")
     return (left.join(right, (F.col("l.wildcard") == F.col("r.wildcard")) & (F.col("l.rest") == F.col("r.rest"))
                       & (F.col("l.fingerprint") < F.col("r.fingerprint"))
                       & (F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= max_bits))
