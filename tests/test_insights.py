@@ -143,3 +143,19 @@ def test_jobs_run_on_odd_tables(spark, data_root):
     for job in (insights.frequent_itemsets, insights.product_pairs_bought_together,
                 insights.approx_cart_value_quantiles):
         job(spark, f"{data_root}/odd").collect()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _some_lines(spark):
+    return spark.range(60).select(
+        (F.col("id") % 20).alias("cart_id"), (F.col("id") % 20 % 7).alias("customer_id"), (F.col("id") % 9).alias("product_id"),
+        F.timestamp_seconds(F.col("id") % 20 % 3 * 86400).alias("cart_date"), F.lit(1).alias("quantity"))
+
+
+def test_one_customer_sketch_for_each_day_not_for_each_cart(spark):
+    daily = approx.approx_distinct_customers_daily(_some_lines(spark))
+    assert not [step for step in _plan(daily).splitlines() if "cart_id" in step.split("functions")[0] and "approx_count" in step]
+    assert {(r.orders, r.customers_est) for r in daily.collect()} == {(7, 7), (6, 6)}

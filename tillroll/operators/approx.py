@@ -20,9 +20,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_daily(lines: DataFrame) -> DataFrame:
-    """Exact distinct carts and estimated distinct customers per UTC day."""
-    return (lines.groupBy(sales_date(F.col("cart_date")).alias("sales_date"))
-            .agg(F.count_distinct("cart_id").alias("orders"),
+    """Exact distinct carts and estimated distinct customers per UTC day.
+
+    A cart has one customer. Its lines are reduced to one row first, so that there is
+    a sketch per day only, not one per cart.
+    """
+    carts = (lines.groupBy(sales_date(F.col("cart_date")).alias("sales_date"), "cart_id")
+             .agg(F.any_value("customer_id").alias("customer_id")))
+    return (carts.groupBy("sales_date")
+            .agg(F.count("cart_id").alias("orders"),
                  F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers_est")))
 
 
