@@ -159,3 +159,8 @@ def test_one_customer_sketch_for_each_day_not_for_each_cart(spark):
     daily = approx.approx_distinct_customers_daily(_some_lines(spark))
     assert not [step for step in _plan(daily).splitlines() if "cart_id" in step.split("functions")[0] and "approx_count" in step]
     assert {(r.orders, r.customers_est) for r in daily.collect()} == {(7, 7), (6, 6)}
+
+def test_customer_sketches_grow_with_their_products(spark):
+    found = approx.approx_distinct_products_per_customer(_some_lines(spark))
+    assert "hll_sketch_agg" in _plan(found) and "approx_count_distinct" not in _plan(found)
+    assert sum(r.lines for r in found.collect()) == 60

@@ -1,8 +1,9 @@
 """Approximate and bounded-memory aggregates for fast dashboard tiles.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
+HyperLogLog (``approx_count_distinct``, ``hll_sketch_agg``) and Greenwald-Khanna
 (``percentile_approx``) sketches are merged map-side, so a hot customer or
-day costs one small sketch per partition, not its rows.
+day costs one small sketch per partition, not its rows. Where there are many
+groups, as for customers, the sketches are of the kind that grows with its values.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from tillroll.functions.sales import sales_date, sales_month
 # Relative standard deviation of distinct-count estimates: 5 standard errors stay
 # inside a 10% band.
 DISTINCT_RSD = 0.02
+# Base-2 logarithm of a growing sketch's registers; 4096 give an error of 1.6%.
+DISTINCT_LG_REGISTERS = 12
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -61,4 +64,4 @@ def approx_distinct_products_per_customer(lines: DataFrame) -> DataFrame:
     """Exact fact lines and estimated distinct products per customer."""
     return (lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("product_id", DISTINCT_RSD).alias("products_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("product_id", DISTINCT_LG_REGISTERS)).alias("products_est")))
