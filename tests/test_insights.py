@@ -1,6 +1,7 @@
 """Sketches and basket mining against brute-force computations on small tables."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -160,7 +161,14 @@ def test_one_customer_sketch_for_each_day_not_for_each_cart(spark):
     assert not [step for step in _plan(daily).splitlines() if "cart_id" in step.split("functions")[0] and "approx_count" in step]
     assert {(r.orders, r.customers_est) for r in daily.collect()} == {(7, 7), (6, 6)}
 
+
 def test_customer_sketches_grow_with_their_products(spark):
     found = approx.approx_distinct_products_per_customer(_some_lines(spark))
     assert "hll_sketch_agg" in _plan(found) and "approx_count_distinct" not in _plan(found)
     assert sum(r.lines for r in found.collect()) == 60
+
+
+def test_baskets_emit_pairs_without_the_products_own_counts(spark):
+    plan = _plan(baskets.product_pairs(_some_lines(spark), 1))
+    keys = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)]
+    assert {key for key in keys if "product_b" in key or "carts" in key} == {"product_a, product_b"}
