@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, sales
+from tillroll.operators import approx, baskets, models, sales
 from tillroll.plans import insights
 from tillroll.plans.store import store_tables
 
@@ -172,3 +172,10 @@ def test_baskets_emit_pairs_without_the_products_own_counts(spark):
     plan = _plan(baskets.product_pairs(_some_lines(spark), 1))
     keys = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)]
     assert {key for key in keys if "product_b" in key or "carts" in key} == {"product_a, product_b"}
+
+
+def test_recommendations_count_product_pairs_once(spark):
+    lines = _some_lines(spark)
+    bought = lines.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("units"))
+    plan = _plan(models._candidates(bought.select("customer_id", "product_id"), bought, lines, 2))
+    assert plan.count("Generate explode(slice(") == 1
