@@ -27,7 +27,7 @@ WINDOW = 8           # letter groups start at this many places of a window; a po
 GAP_WEIGHT = 0.4     # for each character skipped inside a group
 REACH = 5            # distance of a group's last letter from its first
 _GROUPS = [(*places, GAP_WEIGHT ** (places[-1] - 3)) for places in combinations(range(1, REACH + 1), 3)]
-_BLOCK = 1 << 22     # characters of short texts that are scored together
+_BLOCK = 1 << 20     # characters of short texts that are scored together
 # Pieces of a long sentence: up to 2,000 characters every 1,900, so that no word is lost at a cut.
 _PIECES = r"(?s)(?=(.{1,2000})).{1,1900}"
 _STEP = 1 << 15      # places scored at once, few enough to stay in the processor's cache
