@@ -1,5 +1,6 @@
 """The store that lasts: nights, repairs, API runs and restated days."""
 
+import datetime as dt
 import json
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.oracle import as_bag, assert_same_rows
 from tillroll.plans import api_load, lasting, lasting_sql, restatements, store
+from tillroll.schemas import INPUTS
 from tillroll.session import work_dir
 from tillroll.sources.bucket_store import BucketStore
 from tillroll.sources.tables import Landing, read_input
@@ -78,6 +80,27 @@ def test_only_touched_and_full_buckets_are_written(spark):
     assert found[7] == "7 of 4" and found[8] == "8 of 1"
 
 
+def test_large_nights_are_written_by_several_tasks(spark, tmp_path):
+    at = dt.datetime(2024, 1, 2)
+    feeds = {"load_runs": spark.createDataFrame([(1, at, "schedule", at, None, None, None)], INPUTS["load_runs"]),
+             "product_feed": spark.range(80_000).selectExpr("id DIV 2 AS id", "uuid() AS title", "1 AS load_id", "id AS seq")}
+    for name, rows in feeds.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = BucketStore(spark, work_dir(spark), lasting.TABLES, buckets=1)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        assert lasting.append_load(kept, Landing(spark, str(tmp_path)), 1) == [(1, "products", 40_000, 0, 0, 0)]
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    aside = spark.read.parquet(f"{kept.root}/set_aside/products/1")
+    assert aside.where("reason = 'conflict_superseded' AND seq = 2 * id").count() == aside.count() == 40_000
+    assert len(aside.inputFiles()) > 1 and len(kept.table("products").inputFiles()) > 1
+
+
 def plain_payload(body):
     """The decoded body, or an exception."""
     def whole(text):

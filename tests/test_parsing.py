@@ -32,6 +32,12 @@ TIME_CASES = [
     ("2020-03-02T10:15:00.5", dt.datetime(2020, 3, 2, 10, 15, 0, 500000)),
     ("2020-03-02T10:15+05:00", dt.datetime(2020, 3, 2, 5, 15)),
     ("2020-03-02T10:15:00\n", None),
+    ("2020-03-02T10:15:00Z\n", None),
+    ("2020-03-02T24:00:00Z", None),
+    ("2020-03-02T10:15:60.5Z", None),
+    ("2023-02-29T10:15:00Z", None),
+    ("0000-01-01T00:00:00Z", None),
+    ("1500-02-28T23:59:59.999999Z", dt.datetime(1500, 2, 28, 23, 59, 59, 999999)),
     ("yesterday", None),
     ("not a date", None),
     ("", None),

@@ -41,14 +41,16 @@ def quarantined_records(feed: DataFrame, load_runs: DataFrame, stage: str,
     record of the same id with a greater ``seq``, which wins.
     """
     records = (feed.join(committed_loads(load_runs, stage).select("load_id"), "load_id")
-               .select("load_id", "seq", "id").distinct())
-    latest = (records.where(F.col("id").isNotNull())
-              .groupBy("load_id", "id").agg(F.max("seq").alias("latest_seq")))
-    superseded = (records.join(latest, ["load_id", "id"])
-                  .where(F.col("seq") < F.col("latest_seq"))
-                  .select("load_id", "seq", "id", F.lit("conflict_superseded").alias("reason")))
-    null_ids = (records.where(F.col("id").isNull())
-                .select("load_id", "seq", "id", F.lit("null_id").alias("reason")))
+               .select("load_id", "seq", "id"))
+    # Few ids conflict, so only their records are joined and freed of copies.
+    conflicts = (records.where(F.col("id").isNotNull()).groupBy("load_id", "id")
+                 .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("latest_seq"))
+                 .where(F.col("first_seq") < F.col("latest_seq")).drop("first_seq"))
+    superseded = (records.join(conflicts, ["load_id", "id"])
+                  .where(F.col("seq") < F.col("latest_seq")).select("load_id", "seq", "id").distinct()
+                  .withColumn("reason", F.lit("conflict_superseded")))
+    null_ids = (records.where(F.col("id").isNull()).distinct()
+                .withColumn("reason", F.lit("null_id")))
     return (null_ids.unionByName(superseded)
             .select(F.lit(feed_name).alias("feed"), "load_id", "seq", "id", "reason"))
 

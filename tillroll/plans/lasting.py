@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tillroll.operators import audit
 from tillroll.operators.flatten import cart_headers, customer_columns, explode_cart_lines, product_columns
-from tillroll.operators.merge import STAGE_TIME, committed_records, latest_committed_load, latest_per_key
+from tillroll.operators.merge import (STAGE_TIME, committed_records, latest_committed_load, latest_per_key,
+                                      latest_whole_records)
 from tillroll.plans import views
 from tillroll.schemas import CART_RECORD, PRODUCT_RECORD, TABLES, USER_RECORD
 from tillroll.session import ensure_utc, work_dir
@@ -33,25 +35,39 @@ def open_store(spark: SparkSession, root: str) -> BucketStore:
     return BucketStore(spark, root, TABLES)
 
 
-def newest_rows(stage: str, records: DataFrame) -> DataFrame:
-    """Typed rows of a stage's keyed table from the newest record of each id, with ``load_id`` and ``seq``.
+def newest_records(stage: str, records: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
+    """The newest record of each id, with the times at which the id and this record reach the store.
 
     ``records`` are feed records with an id and the time ``stage_at`` at which they reach the store.
     """
-    fields = [name for name in STAGES[stage][1].names if name not in ("id", "products")]
-    latest = latest_per_key(records, "id", [*fields, "load_id", "seq", "stage_at"],
-                            extra={"inserted_at": F.min("stage_at")}).withColumn("updated_at", F.col("stage_at"))
+    fields = [name for name in STAGES[stage][1].names if name not in ("id", *without)]
+    return latest_whole_records(records, "id", [*fields, "load_id", "seq", "stage_at"],
+                                extra={"inserted_at": F.min("stage_at")}).withColumnRenamed("stage_at", "updated_at")
+
+
+def typed_rows(stage: str, latest: DataFrame) -> DataFrame:
+    """Rows of a stage's keyed table from its newest records, with ``load_id`` and ``seq``."""
     if stage == "carts":
         return cart_headers(latest, "inserted_at", "updated_at", "load_id", "seq")
     columns = product_columns() if stage == "products" else customer_columns()
     return latest.select(*columns, "updated_at", "load_id", "seq")
 
 
+def newest_rows(stage: str, records: DataFrame) -> DataFrame:
+    """``typed_rows`` of the ``newest_records``."""
+    return typed_rows(stage, newest_records(stage, records, without=("products",)))
+
+
+def cart_lines(latest: DataFrame, stage_at: Column) -> DataFrame:
+    """Cart items from one record of each cart."""
+    return explode_cart_lines(latest, keep=()).select(
+        "cart_id", "product_id", "quantity", stage_at.alias("inserted_at"), stage_at.alias("updated_at"))
+
+
 def load_lines(cart_feed: DataFrame, load_id: int, stage_at: Column) -> DataFrame:
     """The cart items of one load: the lines of the last record of each cart."""
     records = cart_feed.where((F.col("load_id") == load_id) & F.col("id").isNotNull())
-    lines = explode_cart_lines(latest_per_key(records, "id", ["products"], order=("seq",)), keep=())
-    return lines.select("cart_id", "product_id", "quantity", stage_at.alias("inserted_at"), stage_at.alias("updated_at"))
+    return cart_lines(latest_per_key(records, "id", ["products"], order=("seq",)), stage_at)
 
 
 def append_load(store: BucketStore, landing: Landing, load_id: int) -> list[tuple]:
@@ -68,12 +84,15 @@ def append_load(store: BucketStore, landing: Landing, load_id: int) -> list[tupl
             continue
         stage_at = F.timestamp_micros(F.lit(times[stage]))
         feed = landing.table(feed_name).where(F.col("load_id") == load_id)
-        done = [(stage, *store.changes(stage, newest_rows(
-            stage, feed.where("id IS NOT NULL").withColumn("stage_at", stage_at))))]
+        latest = newest_records(stage, feed.where("id IS NOT NULL").withColumn("stage_at", stage_at))
+        if stage == "carts":  # found once for both of its tables
+            latest = latest.persist(StorageLevel.DISK_ONLY)
+        done = [(stage, *store.changes(stage, typed_rows(stage, latest)))]
         if stage == "carts":
-            done.append(("cart_items", *store.replacement("cart_items", load_lines(feed, load_id, stage_at), "cart_id")))
+            done.append(("cart_items", *store.replacement("cart_items", cart_lines(latest, stage_at), "cart_id")))
+            latest.unpersist()
         aside = audit.quarantined_records(feed, landing.load_runs, stage, feed_name)
-        aside.coalesce(1).write.mode("overwrite").parquet(f"{store.root}/set_aside/{stage}/{load_id}")
+        aside.write.mode("overwrite").parquet(f"{store.root}/set_aside/{stage}/{load_id}")
         store.commit([entry for _, entry, _ in done], tag=f"{stage}:{load_id}")
         report += [(load_id, name, did["inserted"], did["overwritten"], did["kept"], did["removed"])
                    for name, _, did in done]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.merge import latest_per_key
+from tillroll.operators.merge import latest_per_key, latest_whole_records
 
 STAMP = [T.StructField("load_id", T.IntegerType()), T.StructField("seq", T.LongType())]
 _LOG = "version long, tag string, table_name string, path string, replaces string, buckets array<int>, rows long"
@@ -65,10 +65,13 @@ class BucketStore:
             self.tags.add(entry["tag"])
 
     def write(self, name: str, rows: DataFrame, key: str = "id") -> str:
-        """Write rows in buckets of ``key`` to a new folder, which no reader sees before a commit."""
+        """Write rows in buckets of ``key`` to a new folder, which no reader sees before a commit.
+
+        Large buckets are written by several tasks, so more rows don't mean longer tasks.
+        """
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
         bucket = F.pmod(F.xxhash64(key), F.lit(self.n_buckets)).cast("int")
-        rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
         return path
 
     def written(self, path: str, schema: T.StructType | str) -> DataFrame:
@@ -118,11 +121,11 @@ class BucketStore:
         return [f"{path}/bucket={bucket}" for bucket in sorted(buckets) if bucket in found and wanted(found[bucket])
                 for path in found[bucket]]
 
-    def _merged(self, name: str, folders: list[str]) -> DataFrame:
+    def _merged(self, name: str, folders: list[str], latest=latest_per_key) -> DataFrame:
         schema = T.StructType([*self.schemas[name].fields, *STAMP])
         first = [column for column in self.keep_first if column in schema.names]
         rows = self.spark.read.schema(schema).parquet(*folders)
-        newest = latest_per_key(rows, "id", [column for column in schema.names if column not in ("id", *first)],
+        newest = latest(rows, "id", [column for column in schema.names if column not in ("id", *first)],
                                 extra={column: F.min(column) for column in first})
         return newest.select(*schema.names)
 
@@ -151,7 +154,8 @@ class BucketStore:
         files = self.files[name]
         full = sorted(bucket for bucket, paths in files.buckets.items() if len(paths) > most_files)
         if full:
-            path = self.write(name, self._merged(name, self._folders(name, full, lambda paths: True)))
+            folders = self._folders(name, full, lambda paths: True)
+            path = self.write(name, self._merged(name, folders, latest_whole_records))
             self.commit([{"table_name": name, "path": path, "buckets": full, "rows": files.rows, "replaces": "bucket"}])
         return full
 
