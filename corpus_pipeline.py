@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token files of the mixed corpus; one row per document in them."""
-    return tokenise(docs)
+    """Token files of the mixed corpus; one row per document in them.
+
+    Executors still hold memory of the stages before, so few encoded words are kept.
+    """
+    return tokenise(docs, most_words=200_000)
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import materialise, read_table
-from tillroll.llm.token_files import worker_encoder
+from tillroll.llm.token_files import text_blocks, worker_encoder
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -40,8 +40,8 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capac
         encoder = worker_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part, rows = batch.slice(at, 1000), []
+            for part in text_blocks(batch):
+                rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids = np.concatenate([ids, end])
                     first = (len(ids) - 1) % capacity + 1

@@ -34,6 +34,21 @@ _SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
 _UNEVEN = f"{_SPACE}{{2}}|^{_SPACE}|{_SPACE}$|\\x01"
 _FIRST = "\x01"
 _SHORT = 40  # characters of the longest word that is kept
+MOST_WORDS = 1_000_000  # kept by each Python worker, in some 200 MB
+_BLOCK = 1 << 20  # bytes of text encoded together; the tokenizer takes many times that in memory
+
+
+def text_blocks(batch: pa.RecordBatch, most_bytes: int = _BLOCK) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of at most 1000 rows and ``most_bytes`` of text; a longer text is a part of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    through = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = through[start - 1] if start else 0
+        fitting = int(np.searchsorted(through, before + most_bytes, side="right"))
+        end = min(max(fitting, start + 1), start + 1000)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 class WordEncoder:
@@ -45,7 +60,7 @@ class WordEncoder:
     a text holds them, unless ``special_as_text``.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 1_000_000, special_as_text: bool = False):
+    def __init__(self, tokenizer_file: str, most_words: int = MOST_WORDS, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -84,7 +99,7 @@ class WordEncoder:
         even = pc.binary_join_element_wise(first, texts.filter(pc.invert(uneven)), nothing)
         split = pc.split_pattern(even, " ")
         coded = split.flatten().dictionary_encode()
-        found = coded.dictionary.to_pylist()
+        found = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         pieces = list(map(self.known.get, found))
         unseen = [at for at, ids in enumerate(pieces) if ids is None]
         for at in unseen:
@@ -96,7 +111,7 @@ class WordEncoder:
                               (later, self._encode_words([found[at] for at in later]))):
             for at, ids in zip(places, fresh, strict=True):
                 pieces[at] = ids
-        self.known.update((found[at], pieces[at]) for at in unseen if len(found[at]) <= _SHORT)
+        self.known.update({word: pieces[at] for at in unseen if len(word := found[at]) <= _SHORT})
         if len(self.known) > self.most_words // 2:
             self.known, self.older = {}, self.known
         ids = np.frombuffer(b"".join(pieces), self.dtype)
@@ -117,9 +132,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer_file: str) -> WordEncoder:
+def worker_encoder(tokenizer_file: str, most_words: int = MOST_WORDS) -> WordEncoder:
     """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, most_words)
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -163,23 +178,23 @@ def _sequences(documents: Iterable[np.ndarray], schema: pa.Schema, length: int,
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
-                      length: int = 1024, per_batch: int = 1024) -> DataFrame:
+                      length: int = 1024, per_batch: int = 1024, most_words: int = MOST_WORDS) -> DataFrame:
     """Write ``docs`` (doc_id, text, ...) as shards in ``folder``; returns (shard, path, tokens, first).
 
     ``first`` counts the ids of all shards before. Documents stand in ascending order of
     doc_id, null ids first, repeated rows as often as they come; null and empty texts
     consist of the end id. An empty table writes no shard. ``folder`` is shared by all
-    executors; a repeated task writes the same file again.
+    executors; a repeated task writes the same file again. Fewer ``most_words`` take less
+    memory and more time.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file, most_words)
         end = np.array([end_id], encoder.dtype)
         doc_ids, sizes = [], []
 
         def documents() -> Iterator[np.ndarray]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
+                for part in text_blocks(batch):
                     doc_ids.extend(part.column("doc_id").to_pylist())
                     for ids in encoder.encode(part.column("text")):
                         sizes.append(len(ids) + 1)
@@ -261,10 +276,12 @@ def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenise(read_table(spark, data_dir, "documents"))
 
 
-def tokenise(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+def tokenise(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2,
+             most_words: int = MOST_WORDS) -> DataFrame:
     """Token files of ``docs`` in a new folder of this run, read back document by document.
 
     The tokenizer is ``byte_bpe_50k.json`` of the folder in TOKENIZER_DIR unless given.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_documents(write_token_files(docs, tokenizer_file, work_dir(docs.sparkSession), end_id))
+    return read_documents(write_token_files(docs, tokenizer_file, work_dir(docs.sparkSession), end_id,
+                                            most_words=most_words))
